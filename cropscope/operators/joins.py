@@ -1,0 +1,35 @@
+"""Joins against small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Largest lookup broadcast to every task; beyond it the join shuffles.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The lookup is persisted, then counted, so the count and the join read the
+    same rows.  A lookup above the bound is returned unmarked and the join
+    falls back to a shuffle (with adaptive skew handling).
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def join_lookup(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str] | Column,
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` with a lookup that is broadcast when its size allows."""
+    return big.join(bounded_broadcast(small, max_rows), on, how)
