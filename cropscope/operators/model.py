@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +31,12 @@ TRAIN_WEIGHT = 0.8
 TEST_FRACTION = 0.2
 
 FEATURE_COLUMN = "features"
+#: Codes treated as categories by the forest.  District codes run into the
+#: thousands; they stay numeric so the split search stays small, and every
+#: district code remains usable.
+CATEGORICAL = ("State_Index", "Crop_Index", "Season_Index")
+#: Memory for split statistics per pass; more nodes per pass means fewer scans.
+SPLIT_MEMORY_MB = 1024
 
 
 def training_rows(prepared: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
@@ -104,6 +110,17 @@ def exact_split(rows: DataFrame, test_fraction: float = TEST_FRACTION, seed: int
     return numbered.select(*cols, F.when(F.col("ID") < n_test, "test").otherwise("train").alias("split"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` over at least as many partitions as the cluster has task slots.
+
+    Tree growing scans the training rows once per level, one task per
+    partition; a small input that adaptive execution coalesced into a few
+    partitions would leave most cores idle.  Large inputs pass unchanged.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(slots) if rows.rdd.getNumPartitions() < slots else rows
+
+
 def forest(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
@@ -121,11 +138,38 @@ def forest(
         seed=seed,
         maxBins=max_bins,
         featureSubsetStrategy=feature_subset,
+        maxMemoryInMB=SPLIT_MEMORY_MB,
         cacheNodeIds=True,
         checkpointInterval=10,
     )
 
 
+def category_sizes(rows: DataFrame, columns: Sequence[str] = CATEGORICAL) -> dict[str, int]:
+    """Number of codes of each categorical column (largest code plus one).
+
+    One aggregation; only one number per column reaches the driver.
+    """
+    if not columns:
+        return {}
+    top = rows.agg(*[F.max(c).alias(c) for c in columns]).first()
+    return {c: int(top[c]) + 1 if top[c] is not None else 1 for c in columns}
+
+
+def with_category_metadata(df: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Marks code columns as nominal with the given number of values, for tree splits."""
+    return df.withColumns(
+        {
+            c: F.col(c).alias(c, metadata={"ml_attr": {"type": "nominal", "num_vals": n, "name": c}})
+            for c, n in sizes.items()
+        }
+    )
+
+
+def bins_for(sizes: dict[str, int]) -> int:
+    """``maxBins`` large enough for every categorical column."""
+    return max([32, *[n + 1 for n in sizes.values()]])
+
+
 def fit_forest(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -133,10 +177,23 @@ def fit_forest(
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
     label: str = LABEL,
+    categorical: Sequence[str] = CATEGORICAL,
+    sizes: dict[str, int] | None = None,
 ) -> PipelineModel:
-    """Fits feature packing and the forest on ``train``; codes are used as numbers."""
-    pipeline = Pipeline(stages=[assembler(features), forest(num_trees, max_depth, seed, label=label)])
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fits feature packing and the forest on ``train``.
+
+    ``categorical`` code columns become nominal features; ``sizes`` gives
+    their number of codes (taken from ``train`` when omitted; pass the sizes
+    of the whole table so codes seen only at scoring time stay in range).
+    """
+    cats = [c for c in categorical if c in features]
+    if sizes is None:
+        sizes = category_sizes(train, cats)
+    sizes = {c: sizes[c] for c in cats}
+    train = with_category_metadata(spread(train), sizes).persist(StorageLevel.MEMORY_AND_DISK)
+    pipeline = Pipeline(
+        stages=[assembler(features), forest(num_trees, max_depth, seed, max_bins=bins_for(sizes), label=label)]
+    )
     try:
         return pipeline.fit(train)
     finally:
@@ -166,6 +223,7 @@ def feature_importance(spark: SparkSession, model: PipelineModel, features: Sequ
 
 
 def label_pipeline(
+    max_bins: int,
     labels: Sequence[str] = LABELS,
     numeric: Sequence[str] = ("Area", "Crop_Year", "Month"),
     num_trees: int = NUM_TREES,
@@ -176,12 +234,29 @@ def label_pipeline(
 
     The label codes are fitted on the training rows (commonest label first)
     and an unseen label gets its own extra code, so a stored model can score
-    new reports directly.
+    new reports directly.  State, crop and season codes are categories;
+    district codes are used as numbers (the SQL step drops their category
+    metadata).  ``max_bins`` must exceed the largest categorical dictionary.
     """
     index_cols = [f"{c}_Index" for c in labels]
     indexer = StringIndexer(
         inputCols=list(labels), outputCols=index_cols, handleInvalid="keep", stringOrderType="frequencyDesc"
     )
+    as_number = SQLTransformer(
+        statement="SELECT *, District_Index + 0.0 AS District_Code FROM __THIS__"
+    )
+    packed = [c if c != "District_Index" else "District_Code" for c in index_cols]
     return Pipeline(
-        stages=[indexer, assembler([*index_cols, *numeric]), forest(num_trees, max_depth, seed)]
+        stages=[
+            indexer,
+            as_number,
+            assembler([*packed, *numeric]),
+            forest(num_trees, max_depth, seed, max_bins=max_bins),
+        ]
     )
+
+
+def label_bins(train: DataFrame, labels: Sequence[str] = ("State", "Crop", "Season")) -> int:
+    """``maxBins`` for :func:`label_pipeline`: distinct labels plus the unseen code, plus one."""
+    counts = train.agg(*[F.count_distinct(c).alias(c) for c in labels]).first()
+    return max([32, *[int(counts[c]) + 2 for c in labels]])
