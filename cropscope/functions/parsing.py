@@ -2,12 +2,17 @@
 
 Report measures arrive as free text.  A value counts as a number only when the
 whole text, apart from surrounding whitespace, is an optional sign, digits with
-an optional decimal point, and an optional exponent.  Everything else -- NaN,
-Infinity, thousands separators, units, dashes, the empty string -- becomes
-null.  Spark's own cast is more lenient (it accepts ``NaN``, ``Infinity`` and
-a ``d`` suffix), so the text is matched first and only the matched part is
-cast (Spark's cast ignores the surrounding whitespace).  Under ANSI mode
-nothing here can raise.
+an optional decimal point, and an optional exponent (:data:`NUMBER_PATTERN`).
+Everything else -- NaN, Infinity, thousands separators, units, dashes, the
+empty string -- becomes null.  Under ANSI mode nothing here can raise.
+
+Spark's own cast is more lenient only through letters (``NaN``, ``Infinity``,
+a ``d`` or ``f`` suffix, hexadecimal ``0x1p3``).  So instead of running the
+pattern on every value, :func:`parse_decimal` rejects any text holding a
+character outside digits, ``+ - . e E`` and whitespace -- a per-character map,
+several times cheaper than a regular expression -- and lets ``try_cast``
+reject the remaining malformed texts (``1e``, ``+-1``, ``1.2.3``, ``1 2``).
+The two rules agree on every text; the tests check this against the pattern.
 """
 
 from __future__ import annotations
@@ -18,6 +23,9 @@ from pyspark.sql import functions as F
 #: Whole-text pattern of a readable number; group 1 is the number itself.
 NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
+#: Characters a readable number may contain, surrounding whitespace included.
+NUMBER_CHARACTERS = "0123456789+-.eE \t\n\r\f\x0b"
+
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
@@ -26,14 +34,23 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_decimal_unchecked(text: Column | str) -> Column:
+    """Like :func:`parse_decimal` but an overflowing exponent gives an infinity.
+
+    For predicates that bound the value anyway (``0 < v < limit``), this
+    avoids repeating the parse inside the finiteness check.
+    """
+    c = _as_column(text)
+    return F.when(F.translate(c, NUMBER_CHARACTERS, "") == F.lit(""), c.try_cast("double"))
+
+
 def parse_decimal(text: Column | str) -> Column:
     """The double a text states, or null when the text is not a plain number.
 
     Exponents that overflow a double (``1e400``) are not a finite number and
     also give null.
     """
-    c = _as_column(text)
-    value = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    value = parse_decimal_unchecked(text)
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropscope.functions.labels import trim_spaces
-from cropscope.functions.parsing import parse_decimal, parse_year
+from cropscope.functions.parsing import parse_decimal, parse_decimal_unchecked, parse_year
 from cropscope.schema import LABELS, MEASURES, OBSERVATION_FIELDS, REQUIRED_FIELDS
 
 #: Yields at or above this are implausible and dropped.
@@ -89,9 +89,22 @@ def drop_extreme_yield(typed: DataFrame, limit: float = YIELD_LIMIT) -> DataFram
 
 
 def plausible_raw_condition(limit: float = YIELD_LIMIT) -> Column:
-    """On raw text: all required fields present and the parsed measures plausible."""
-    area, production, yld = (parse_decimal(m) for m in MEASURES)
-    return all_present() & (area > 0) & (production > 0) & (yld > 0) & (yld < F.lit(limit))
+    """On raw text: all required fields present and the parsed measures plausible.
+
+    Each bound references the parse once; the optimizer folds comparisons into
+    the parse's branches, so fewer references mean fewer parses per row.
+    """
+    area, production, yld = (parse_decimal_unchecked(m) for m in MEASURES)
+    inf = F.lit(float("inf"))
+    return (
+        all_present()
+        & (area > 0)
+        & (area < inf)
+        & (production > 0)
+        & (production < inf)
+        & (yld > 0)
+        & (yld < F.lit(limit))
+    )
 
 
 def clean_observations(reports: DataFrame, limit: float = YIELD_LIMIT) -> DataFrame:
