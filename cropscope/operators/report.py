@@ -12,11 +12,11 @@ and two decimals for totals, two decimals for means, signed percentages.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropscope.schema import PREPARED_COLUMNS
+from cropscope.session import reliable_checkpoint
 
 RULE = "-" * 80
 
@@ -95,11 +95,14 @@ def _fixed(spark, section: int, block: int, texts: list[str]) -> DataFrame:
 def insights_report(rows: DataFrame, n_columns: int = len(PREPARED_COLUMNS)) -> DataFrame:
     """Report lines ``(line_no, section, line)`` in reading order.
 
-    ``rows`` are clean or prepared observations.  The cube is persisted while
-    the sections are derived from it.
+    ``rows`` are clean or prepared observations.  The cube is written once to
+    the shared checkpoint folder before any section reads it; a lazily cached
+    cube would be recomputed by every section that starts before the cache
+    fills.  The cube's size is bounded by the number of labels and years, so
+    it is stored as one partition and each section runs as one small task.
     """
     spark = rows.sparkSession
-    cube = report_cube(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    cube = reliable_checkpoint(report_cube(rows).coalesce(1))
     base = cube.where(F.col("_gid") == 1)
     districts = cube.where((F.col("_gid") != 1) & F.col("District").isNotNull())
 
@@ -250,6 +253,4 @@ def insights_report(rows: DataFrame, n_columns: int = len(PREPARED_COLUMNS)) ->
     for p in parts[1:]:
         lines = lines.unionByName(p)
     order = [F.col("section"), F.col("block"), F.col("item")]
-    return lines.coalesce(1).select(
-        F.row_number().over(Window.orderBy(*order)).alias("line_no"), "section", "line"
-    )
+    return lines.select(F.row_number().over(Window.orderBy(*order)).alias("line_no"), "section", "line")
