@@ -155,6 +155,8 @@ def recommend_job(
     index = reliable_checkpoint(recommend.recommendation_index(history))
     answers = recommend.recommend_top_crops(recommend.recommendation_scope(requests, index), index)
     sinks.write_parquet(answers, f"{out}/answers")
-    checked = recommend.validate_requests(requests, history.select("State"))
+    # Every history state has a state-tier scope, so the index lists the offered states.
+    offered = index.where((F.col("tier") == 2) & (F.col("rank") == 1)).select("State")
+    checked = recommend.validate_requests(requests, offered)
     sinks.write_parquet(checked.where(~F.col("valid")), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/answers")
