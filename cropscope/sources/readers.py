@@ -55,7 +55,13 @@ def scan_csv(
     extra pass over the input).  Empty fields are null; ``null_tokens`` adds
     more spellings of null (``NA``, ``None`` ...), matched on the whole field.
     """
-    df = spark.read.csv(path, header=True, inferSchema=infer_types)
+    df = spark.read.csv(
+        path,
+        header=True,
+        inferSchema=infer_types,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     df = strip_headers(df)
     tokens = list(null_tokens)
     if tokens:
