@@ -54,18 +54,16 @@ def training_rows(prepared: DataFrame, features: Sequence[str] = FEATURES, label
 def impute_training_rows(prepared: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
     """Every prepared row: a null feature becomes 0, a null label the mean label.
 
-    The mean is a one-row aggregate joined to the rows; the whole imputation
-    is one lazy plan.
+    The mean is a scalar subquery; the whole imputation is one lazy plan.
     """
     selected = prepared.select(*features, label)
-    mean = selected.agg(F.avg(label).alias("_mean_label"), F.lit(1).alias("_one"))
-    filled = selected.withColumn("_one", F.lit(1)).join(F.broadcast(mean), "_one")
+    mean_label = selected.agg(F.avg(label)).scalar()
     out = []
     for c in features:
         dtype = selected.schema[c].dataType
         out.append(F.coalesce(F.col(c), F.lit(0).cast(dtype)).alias(c))
-    out.append(F.coalesce(F.col(label), F.col("_mean_label")).alias(label))
-    return filled.select(*out)
+    out.append(F.coalesce(F.col(label), mean_label).alias(label))
+    return selected.select(*out)
 
 
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:

@@ -97,16 +97,12 @@ def underused_crops(clean: DataFrame, k: int = 5) -> DataFrame:
     """High-yield crops on the least land.
 
     Crops whose mean yield is strictly above the global mean of rows, smallest
-    total area first.  The global mean is a one-row aggregate joined to the
-    per-crop aggregate, so the whole ranking stays one lazy plan.
+    total area first.  The global mean is a scalar subquery, so the whole
+    ranking stays one lazy plan.
     """
     per_crop = clean.groupBy("Crop").agg(F.avg("Yield").alias("avg_yield"), F.sum("Area").alias("total_area"))
-    overall = clean.agg(F.avg("Yield").alias("global_avg"), F.lit(1).alias("_one"))
-    above = (
-        per_crop.withColumn("_one", F.lit(1))
-        .join(F.broadcast(overall), "_one")
-        .where(F.col("avg_yield") > F.col("global_avg"))
-    )
+    global_avg = clean.agg(F.avg("Yield")).scalar()
+    above = per_crop.where(F.col("avg_yield") > global_avg)
     order = [F.col("total_area").asc(), F.col("Crop").asc()]
     top = above.orderBy(*order).limit(k)
     return top.select(

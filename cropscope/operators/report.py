@@ -125,9 +125,7 @@ def insights_report(rows: DataFrame, n_columns: int = len(PREPARED_COLUMNS)) ->
         F.count_distinct("Season").alias("seasons"),
         F.min("Crop_Year").alias("first"),
         F.max("Crop_Year").alias("last"),
-    ).withColumn("_one", F.lit(1)).join(
-        districts.agg(F.count(F.lit(1)).alias("districts")).withColumn("_one", F.lit(1)), "_one"
-    )
+    ).withColumn("districts", districts.agg(F.count(F.lit(1))).scalar())
     ov_lines = [
         F.concat(F.lit("Total Records: "), count_text(F.col("n"))),
         F.lit(f"Total Features: {n_columns}"),
@@ -210,16 +208,14 @@ def insights_report(rows: DataFrame, n_columns: int = len(PREPARED_COLUMNS)) ->
     ranking(7, 10, "Top 15 State-Crop Combinations by Yield:", by(["State", "Crop"]), ["State", "Crop"], "avg_yield", 15,
             F.concat(item, F.col("State"), F.lit(" - "), F.col("Crop"), F.lit(": "), plain(F.col("avg_yield")), F.lit(" tonnes/hectare")))
 
-    totals = base.agg(
-        F.sum("n").alias("n"), F.sum("sum_yield").alias("sy"), F.min("min_yield").alias("mn"), F.max("max_yield").alias("mx"),
-        F.sum("sum_area").alias("sa"), F.sum("sum_production").alias("sp"),
-    ).withColumn("mean", F.col("sy") / F.col("n"))
+    mean_yield = base.agg(F.sum("sum_yield") / F.sum("n")).scalar()
     # Pooled sample deviation: within-group squared deviations plus between-group ones.
-    spread = base.withColumn("_one", F.lit(1)).join(totals.select("mean", F.lit(1).alias("_one")), "_one").agg(
-        F.sum(F.col("m2_yield") + F.col("n") * F.pow(F.col("sum_yield") / F.col("n") - F.col("mean"), 2)).alias("m2")
-    )
-    overall = totals.withColumn("_one", F.lit(1)).join(spread.withColumn("_one", F.lit(1)), "_one").withColumn(
-        "sd", F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1)))
+    overall = base.agg(
+        F.sum("n").alias("n"), F.min("min_yield").alias("mn"), F.max("max_yield").alias("mx"),
+        F.sum("sum_area").alias("sa"), F.sum("sum_production").alias("sp"),
+        F.sum(F.col("m2_yield") + F.col("n") * F.pow(F.col("sum_yield") / F.col("n") - mean_yield, 2)).alias("m2"),
+    ).withColumns(
+        {"mean": mean_yield, "sd": F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1)))}
     )
     prod_lines = [
         F.lit(""),
@@ -237,9 +233,7 @@ def insights_report(rows: DataFrame, n_columns: int = len(PREPARED_COLUMNS)) ->
         )
     )
 
-    above = crops.withColumn("_one", F.lit(1)).join(totals.select("mean", F.lit(1).alias("_one")), "_one").where(
-        F.col("avg_yield") > F.col("mean")
-    )
+    above = crops.where(F.col("avg_yield") > mean_yield)
     ranking(10, 10, "High-Yield Underutilized Crops (Opportunities):", above, ["Crop"], "total_area", 5,
             F.concat(item, F.col("Crop"), F.lit(": Yield "), plain(F.col("avg_yield")), F.lit(", Area "), thousands(F.col("total_area")), F.lit(" hectares")),
             ascending=True)
