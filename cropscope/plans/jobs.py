@@ -48,6 +48,26 @@ def load_or_prepare(
     return cleaning.light_clean(read_reports(spark, raw_path), dict(calendar))
 
 
+def stored_or_history(
+    spark: SparkSession,
+    prepared_path: str,
+    raw_path: str,
+    calendar: Mapping[str, int] = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Advice history: the stored prepared table, or clean rows with their month.
+
+    Both give the same rows; the stored table saves the cleaning pass.  Only a
+    missing path selects the recomputation.
+    """
+    try:
+        return spark.read.parquet(prepared_path)
+    except AnalysisException as err:
+        if not _is_missing_path(err):
+            raise
+    clean = cleaning.clean_observations(read_reports(spark, raw_path))
+    return features.season_month(clean, calendar)
+
+
 def prepare_job(
     spark: SparkSession,
     raw: DataFrame,
@@ -130,6 +150,18 @@ def train_job(
     return metrics.select("split", "n", "rmse", "mae", "r2")
 
 
+def train_from_storage(
+    spark: SparkSession,
+    prepared_path: str,
+    raw_path: str,
+    out_dir: str,
+    calendar: Mapping[str, int] = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """:func:`train_job` on the stored prepared table, or on lightly cleaned raw
+    reports when that table is missing."""
+    return train_job(spark, load_or_prepare(spark, prepared_path, raw_path, calendar), out_dir)
+
+
 def report_job(prepared: DataFrame, out_dir: str) -> DataFrame:
     """Renders the insights report and writes it as one text file under ``out_dir/report``."""
     lines = insights_report(prepared)
