@@ -38,3 +38,30 @@ def test_clean_stream_survives_restart(spark, scratch):
     yearly_trend_stream(spark, landing + "/*", trend_out, trend_ckpt, available_now=True).awaitTermination()
     trend = ordered(spark.read.parquet(trend_out).collect())
     assert trend == ordered(summaries.yearly_trend(cleaning.clean_observations(batch_input)).collect())
+
+
+def test_request_stream_answers_each_request_once(spark, scratch):
+    from cropscope.functions.calendar import DEFAULT_CALENDAR
+    from cropscope.operators import features, recommend
+    from cropscope.schema import REQUEST_SCHEMA
+    from cropscope.streaming import recommend_requests_stream
+
+    raw = spark.createDataFrame(_with_landing(UNIT_REPORTS, 1), RAW_REPORT_SCHEMA)
+    history = features.season_month(cleaning.clean_observations(raw), DEFAULT_CALENDAR)
+    stamp = dt.datetime(2023, 1, 1)
+    # Made-up requests; request 1 is retried in the second wave.
+    wave_a = [(1, stamp, "North", 7, 10.0), (2, stamp, "South", 11, 10.0)]
+    wave_b = [(1, stamp, "North", 7, 10.0), (3, stamp, "East", 7, 10.0), (4, stamp, None, None, None)]
+    landing = os.path.join(scratch, "requests")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(scratch, "answers"), os.path.join(scratch, "answers_ckpt")
+    for name, rows, mtime in (("a", wave_a, 1_000), ("b", wave_b, 2_000)):
+        path = os.path.join(landing, name)
+        spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (mtime, mtime))
+        recommend_requests_stream(spark, landing + "/*", history, out, ckpt, available_now=True).awaitTermination()
+    streamed = spark.read.parquet(out)
+    batch = recommend.recommend_crops(spark.createDataFrame(wave_a + wave_b, REQUEST_SCHEMA), history)
+    assert ordered(streamed.collect()) == ordered(batch.collect())
+    assert streamed.where("request_id = 1").count() == 2
