@@ -228,3 +228,43 @@ def yield_band_counts(clean: DataFrame) -> DataFrame:
     return counts.select(F.stack(F.lit(len(rows) // 3), *rows).alias("convention", "band", "n_rows")).select(
         "convention", "band", F.col("n_rows").cast("bigint")
     )
+
+
+def crop_yield_slope(clean: DataFrame) -> DataFrame:
+    """Per crop, the least-squares trend of its yearly mean yield, in tonnes per hectare per year.
+
+    Unlike the endpoint change, every year counts.  Yearly means are computed
+    first (one row per crop and year), then ``regr_slope`` fits the line; a
+    crop reported in a single year has no slope.
+    """
+    yearly = crop_yearly_trend(clean)
+    fitted = yearly.groupBy("Crop").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.min("Crop_Year").alias("first_year"),
+        F.max("Crop_Year").alias("last_year"),
+        F.regr_slope("avg_yield", "Crop_Year").alias("slope"),
+        F.regr_r2("avg_yield", "Crop_Year").alias("fit_r2"),
+    )
+    several = F.col("n_years") > 1
+    return fitted.withColumns(
+        {"slope": F.when(several, F.col("slope")), "fit_r2": F.when(several, F.col("fit_r2"))}
+    )
+
+
+def state_crop_diversity(clean: DataFrame) -> DataFrame:
+    """Per state, how many crops share its sown area and how evenly.
+
+    ``entropy`` is the Shannon entropy (natural log) of the crops' area
+    shares and ``effective_crops`` its exponential: the number of equally
+    sized crops that would give the same spread.  Area is summed per state
+    and crop first, so the second step works on one row per pair.
+    """
+    per_pair = clean.groupBy("State", "Crop").agg(F.sum("Area").alias("area"))
+    w = Window.partitionBy("State")
+    shares = per_pair.withColumn("share", F.col("area") / F.sum("area").over(w))
+    per_state = shares.groupBy("State").agg(
+        F.count(F.lit(1)).alias("n_crops"),
+        F.sum("area").alias("total_area"),
+        (-F.sum(F.col("share") * F.log(F.col("share")))).alias("entropy"),
+    )
+    return per_state.withColumn("effective_crops", F.exp("entropy"))

@@ -206,3 +206,29 @@ DESCRIBE_QUARTILES_SQL = f"WITH {CLEAN_CTE} " + " UNION ALL ".join(
     f"quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c}::DOUBLE) AS max FROM clean"
     for c in _NUMERIC
 )
+
+
+def crop_yield_slope(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares trend of each crop's yearly mean yield."""
+    return summaries.crop_yield_slope(tables.clean_rows(spark, folder))
+
+
+CROP_YIELD_SLOPE_SQL = f"""WITH {CLEAN_CTE},
+yearly AS (SELECT Crop, Crop_Year, avg(Yield) AS avg_yield FROM clean WHERE Crop_Year IS NOT NULL GROUP BY Crop, Crop_Year)
+SELECT Crop, count(*)::BIGINT AS n_years, min(Crop_Year) AS first_year, max(Crop_Year) AS last_year,
+       CASE WHEN count(*) > 1 THEN regr_slope(avg_yield, Crop_Year) END AS slope,
+       CASE WHEN count(*) > 1 THEN regr_r2(avg_yield, Crop_Year) END AS fit_r2
+FROM yearly GROUP BY Crop"""
+
+
+def state_crop_diversity(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of crops per state and the evenness of their area shares."""
+    return summaries.state_crop_diversity(tables.clean_rows(spark, folder))
+
+
+STATE_CROP_DIVERSITY_SQL = f"""WITH {CLEAN_CTE},
+pairs AS (SELECT State, Crop, sum(Area) AS area FROM clean GROUP BY State, Crop),
+shares AS (SELECT *, area / sum(area) OVER (PARTITION BY State) AS share FROM pairs)
+SELECT State, count(*)::BIGINT AS n_crops, sum(area) AS total_area, -sum(share * ln(share)) AS entropy,
+       exp(-sum(share * ln(share))) AS effective_crops
+FROM shares GROUP BY State"""

@@ -2,7 +2,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cropscope.functions.parsing import NUMBER_PATTERN, parse_decimal, parse_year
 

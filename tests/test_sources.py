@@ -1,8 +1,6 @@
-import json
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cropscope.functions.labels import trim_whitespace
