@@ -22,11 +22,20 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider."""
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Changelog checkpointing uploads only each batch's changes instead of
+    RocksDB snapshot files, which keeps checkpoints cheap as the state grows.
+    """
     current = spark.conf.get(_STATE_STORE, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_STATE_STORE, _ROCKSDB)
+        if spark.conf.get(_CHANGELOG, None) is None:
+            spark.conf.set(_CHANGELOG, "true")
 
 
 def _landing(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
