@@ -91,8 +91,8 @@ def drop_extreme_yield(typed: DataFrame, limit: float = YIELD_LIMIT) -> DataFram
 def plausible_raw_condition(limit: float = YIELD_LIMIT) -> Column:
     """On raw text: all required fields present and the parsed measures plausible.
 
-    Each bound references the parse once; the optimizer folds comparisons into
-    the parse's branches, so fewer references mean fewer parses per row.
+    Each bound uses the parse once; the optimizer folds comparisons into
+    the parse's branches, so fewer uses mean fewer parses per row.
     """
     area, production, yld = (parse_decimal_unchecked(m) for m in MEASURES)
     inf = F.lit(float("inf"))

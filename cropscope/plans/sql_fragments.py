@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the queries.
+"""DuckDB SQL fragments shared by the checking SQL of the queries.
 
 They restate the cleaning rules independently of the Spark code: a number is
 the whole text (surrounding whitespace aside) matching the number pattern,

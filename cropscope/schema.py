@@ -1,4 +1,4 @@
-"""Column contract of crop reports, prepared rows and requests."""
+"""Column layout of crop reports, prepared rows and requests."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Readers and writers.
 
-Raw reports are bound to the column contract by trimmed header name, never by
+Raw reports are bound to the column layout by trimmed header name, never by
 position; requests and calendars are read with a declared schema.
 """
 

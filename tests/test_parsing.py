@@ -8,7 +8,7 @@ from cropscope.functions.parsing import NUMBER_PATTERN, parse_decimal, parse_yea
 PATTERN = re.compile(NUMBER_PATTERN)
 
 
-def reference(text):
+def expected_number(text):
     """The number a text states under the documented pattern, or None."""
     if text is None:
         return None
@@ -30,7 +30,7 @@ def test_odd_texts(spark):
     df = spark.createDataFrame([(t,) for t in ODD_TEXTS] + [(None,)], "t string")
     got = {r["t"]: r["v"] for r in df.select("t", parse_decimal("t").alias("v")).collect()}
     for t in ODD_TEXTS + [None]:
-        assert got[t] == reference(t), t
+        assert got[t] == expected_number(t), t
 
 
 def test_years_truncate(spark):
@@ -47,4 +47,4 @@ NUMBERISH = st.text(alphabet="0123456789+-.eE \tdfxNaI", max_size=8)
 def test_parse_matches_pattern(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_decimal("t")).collect()]
-    assert got == [reference(t) for t in texts]
+    assert got == [expected_number(t) for t in texts]
