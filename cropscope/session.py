@@ -8,7 +8,6 @@ without one gets a private scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,12 +69,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str | None:
-    """The filesystem path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
