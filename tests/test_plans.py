@@ -33,3 +33,13 @@ def test_top_k_is_not_a_full_sort(spark, sample_folder):
 def test_per_state_ranking_is_limited_early(spark, sample_folder):
     plan = _plan(ranking_queries.top_crops_per_state(spark, sample_folder))
     assert "WindowGroupLimit" in plan
+
+
+def test_advice_joins_broadcast_without_nested_loops(spark, sample_folder):
+    from cropscope.plans import recommend_queries
+
+    df = recommend_queries.recommend_crops(spark, sample_folder)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
