@@ -49,3 +49,22 @@ def test_sample_is_repeatable_and_drawn_from_rows(spark, sample_folder):
         assert r["difference"] == r["actual"] - r["predicted"]
         drawn[(r["actual"], r["predicted"])] = drawn.get((r["actual"], r["predicted"]), 0) + 1
     assert all(pairs.get(k, 0) >= v for k, v in drawn.items())
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    import numpy as np
+
+    from cropscope.operators.profiling import exact_quantiles
+
+    # Made-up values: one value holds a third of the rows, plus duplicates, nulls and a NaN.
+    values = [7.0] * 300 + [float(i % 97) / 4 for i in range(600)] + [1e6, -3.5]
+    rows = [(v,) for v in values] + [(None,), (float("nan"),)]
+    df = spark.createDataFrame(rows, "x double").repartition(5)
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", probs).collect()}
+    for p in probs:
+        assert abs(got[p] - float(np.quantile(values, p))) < 1e-9
+    one = exact_quantiles(spark.createDataFrame([(2.5,)], "x double"), "x", (0.25, 0.75)).collect()
+    assert [r["value"] for r in one] == [2.5, 2.5]
+    empty = exact_quantiles(spark.createDataFrame([], "x double"), "x", (0.5,)).collect()
+    assert empty[0]["value"] is None
