@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cropscope.schema import FEATURES, LABEL, LABELS
-from cropscope.session import reliable_checkpoint
 
 #: Forest settings of the yield model.
 NUM_TREES = 100
@@ -92,19 +91,20 @@ def random_split(rows: DataFrame, train_weight: float = TRAIN_WEIGHT, seed: int
 def exact_split(rows: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
     """Adds ``split`` with exactly ``ceil(test_fraction * n)`` 'test' rows.
 
-    Every row draws a seeded random key; rows are numbered 0..n-1 in key order
-    by range partitioning plus per-partition offsets, and the first
-    ``ceil(test_fraction * n)`` numbers are the test rows.  The keyed rows are
-    checkpointed so the draw cannot change between counting and numbering.
+    Every row draws a seeded random key (rows are sorted within their
+    partitions first, so the draw is reproducible); rows are numbered 0..n-1
+    in key order by range partitioning plus per-partition offsets, and the
+    first ``ceil(test_fraction * n)`` numbers are the test rows.  The
+    numbering checkpoints the sorted rows once, so counting and splitting read
+    the same draw.
     """
-    cols = rows.columns
-    keyed = rows.sortWithinPartitions(*cols).withColumn("_key", F.rand(seed))
-    keyed = reliable_checkpoint(keyed)
-    n = keyed.count()
-    n_test = math.ceil(test_fraction * n - 1e-9)
     from cropscope.operators.features import dense_id
 
+    cols = rows.columns
+    keyed = rows.sortWithinPartitions(*cols).withColumn("_key", F.rand(seed))
     numbered = dense_id(keyed, ["_key"])
+    n = numbered.count()
+    n_test = math.ceil(test_fraction * n - 1e-9)
     return numbered.select(*cols, F.when(F.col("ID") < n_test, "test").otherwise("train").alias("split"))
 
 
