@@ -100,9 +100,11 @@ def insights_report(rows: DataFrame, n_columns: int = len(PREPARED_COLUMNS)) ->
     cube would be recomputed by every section that starts before the cache
     fills.  The cube's size is bounded by the number of labels and years, so
     it is stored as one partition and each section runs as one small task.
+    (``repartition``, not ``coalesce``: the cube's own aggregation stays
+    parallel and only its finished rows move.)
     """
     spark = rows.sparkSession
-    cube = reliable_checkpoint(report_cube(rows).coalesce(1))
+    cube = reliable_checkpoint(report_cube(rows).repartition(1))
     base = cube.where(F.col("_gid") == 1)
     districts = cube.where((F.col("_gid") != 1) & F.col("District").isNotNull())
 

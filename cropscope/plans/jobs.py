@@ -34,18 +34,22 @@ def load_or_prepare(
     prepared_path: str,
     raw_path: str,
     calendar: Mapping[str, int] = DEFAULT_CALENDAR,
+    encode: bool = False,
 ) -> DataFrame:
     """The prepared table, or lightly cleaned raw reports when it does not exist.
 
     Only a missing path triggers the fallback; any other read error (a
-    corrupt file, a permission problem) is raised.
+    corrupt file, a permission problem) is raised.  With ``encode``, label
+    codes missing from the result are added alphabetically (a stored prepared
+    table keeps its own codes).
     """
     try:
-        return spark.read.parquet(prepared_path)
+        loaded = spark.read.parquet(prepared_path)
     except AnalysisException as err:
         if not _is_missing_path(err):
             raise
-    return cleaning.light_clean(read_reports(spark, raw_path), dict(calendar))
+        loaded = cleaning.light_clean(read_reports(spark, raw_path), dict(calendar))
+    return features.ensure_encoded(loaded) if encode else loaded
 
 
 def stored_or_history(

@@ -63,3 +63,13 @@ def test_fallback_only_when_path_is_missing(spark, unit_reports, scratch):
 def test_whitespace_trim_variant(spark):
     df = spark.createDataFrame([(" a\t",), (" b ",), ("c",)], "s string")
     assert [r[0] for r in df.select(trim_whitespace("s")).collect()] == ["a", "b", "c"]
+
+
+def test_fallback_can_add_codes(spark, unit_reports, scratch):
+    raw = os.path.join(scratch, "raw")
+    sinks.write_parquet(unit_reports, raw)
+    coded = jobs.load_or_prepare(spark, os.path.join(scratch, "absent"), raw, encode=True)
+    assert {"State_Index", "District_Index", "Crop_Index", "Season_Index"} <= set(coded.columns)
+    crops = {r["Crop"]: r["Crop_Index"] for r in coded.select("Crop", "Crop_Index").distinct().collect()}
+    # The lighter cleaning keeps a row without a crop label; it has no code.
+    assert crops == {"Cane": 0.0, "Maize": 1.0, "Melon": 2.0, "Palm": 3.0, "Rice": 4.0, "Wheat": 5.0, None: None}
