@@ -126,6 +126,21 @@ def clean_observations(reports: DataFrame, limit: float = YIELD_LIMIT) -> DataFr
     )
 
 
+def clean_from_groups(groups: DataFrame, limit: float = YIELD_LIMIT) -> DataFrame:
+    """Clean rows from distinct raw rows (for example ``profiling.raw_row_groups``).
+
+    Each distinct raw row that passes the filters is one clean row, exactly as
+    in :func:`clean_observations`.
+    """
+    typed = typed_columns()
+    return groups.where(plausible_raw_condition(limit)).select(
+        *[
+            trim_spaces(c).alias(c) if c in LABELS else typed[c].alias(c) if c in typed else F.col(c)
+            for c in OBSERVATION_FIELDS
+        ]
+    )
+
+
 def light_clean(reports: DataFrame, calendar: dict[str, int] | None = None) -> DataFrame:
     """The lighter cleaning used when no prepared table exists.
 

@@ -81,15 +81,19 @@ def prepare_job(
 ) -> DataFrame:
     """Raw reports to the prepared table and its companions.
 
+    The raw rows are grouped once by their eight texts; the audit counts and
+    the clean rows are both read from those groups.
+
     Writes ``prepared`` (Parquet), ``prepared_csv`` (CSV with header; one file
     only when asked), ``dictionary`` (JSON label codes) and ``audit`` (JSON
     row counts per cleaning stage) under ``out_dir``.  Returns the prepared
     rows as written.
     """
     out = out_dir.rstrip("/")
-    audit = profiling.cleaning_audit(raw)
-    sinks.write_json(audit, f"{out}/audit", single_file=True)
-    clean = reliable_checkpoint(cleaning.clean_observations(raw))
+    # One shuffle of the raw rows serves both the audit and the cleaning.
+    groups = reliable_checkpoint(profiling.raw_row_groups(raw))
+    sinks.write_json(profiling.audit_from_groups(groups), f"{out}/audit", single_file=True)
+    clean = reliable_checkpoint(cleaning.clean_from_groups(groups))
     dictionary = reliable_checkpoint(
         features.category_dictionary(clean, LABELS)
     )

@@ -33,3 +33,14 @@ def test_prepare_recommend_and_report_from_the_command_line(spark, sample_folder
     cli.main(["report", "--prepared", os.path.join(prep, "prepared"), "--out", report])
     text = spark.read.text(os.path.join(report, "report")).collect()
     assert any(r.value.startswith("Total Records: ") for r in text)
+
+
+def test_prepare_job_rows_equal_clean_rows(spark, sample_folder, scratch):
+    from cropscope.plans import jobs
+    from cropscope.schema import OBSERVATION_FIELDS
+
+    prepared = jobs.prepare_job(spark, tables.reports(spark, sample_folder), scratch, tables.calendar(spark, sample_folder))
+    got = prepared.select(*OBSERVATION_FIELDS)
+    want = tables.clean_rows(spark, sample_folder)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert prepared.select("ID").distinct().count() == prepared.count()
