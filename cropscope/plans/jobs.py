@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,10 +91,13 @@ def prepare_job(
     rows as written.
     """
     out = out_dir.rstrip("/")
-    # One shuffle of the raw rows serves both the audit and the cleaning.
-    groups = reliable_checkpoint(profiling.raw_row_groups(raw))
+    # One shuffle of the raw rows serves both the audit and the cleaning.  The
+    # groups are only cached: if executors are lost they are recomputed (the
+    # grouping is deterministic); the clean rows are the reliable checkpoint.
+    groups = profiling.raw_row_groups(raw).persist(StorageLevel.MEMORY_AND_DISK)
     sinks.write_json(profiling.audit_from_groups(groups), f"{out}/audit", single_file=True)
     clean = reliable_checkpoint(cleaning.clean_from_groups(groups))
+    groups.unpersist()
     dictionary = reliable_checkpoint(
         features.category_dictionary(clean, LABELS)
     )
