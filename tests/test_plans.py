@@ -1,10 +1,17 @@
 """Plan checks: filters reach the scan, no Python evaluation, top-k stays a top-k."""
 
+import contextlib
+import io
+
 from cropscope.plans import ranking_queries, summary_queries, tables
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it (after execution, the final adaptive plan)."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_clean_scan_is_pruned_and_filtered(spark, sample_folder):
@@ -26,8 +33,7 @@ def test_no_python_in_plans(spark, sample_folder):
 def test_top_k_is_not_a_full_sort(spark, sample_folder):
     df = ranking_queries.top_crops_by_production(spark, sample_folder)
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan
+    assert "TakeOrderedAndProject" in _plan(df)
 
 
 def test_per_state_ranking_is_limited_early(spark, sample_folder):
@@ -40,6 +46,6 @@ def test_advice_joins_broadcast_without_nested_loops(spark, sample_folder):
 
     df = recommend_queries.recommend_crops(spark, sample_folder)
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(df)
     assert "BroadcastHashJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
