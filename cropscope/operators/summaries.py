@@ -230,15 +230,22 @@ def yield_band_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def crop_yield_slope(clean: DataFrame) -> DataFrame:
-    """Per crop, the least-squares trend of its yearly mean yield, in tonnes per hectare per year.
-
-    Unlike the endpoint change, every year counts.  Yearly means are computed
-    first (one row per crop and year), then ``regr_slope`` fits the line; a
-    crop reported in a single year has no slope.
+def yield_slope(clean: DataFrame, keys: Sequence[str] = ("Crop",)) -> DataFrame:
+    """Per group of ``keys``, the least-squares trend of its yearly mean yield.
+
+    Every year counts, unlike the endpoint change.  Yearly means are computed
+    first (one row per group and year, combined map-side), then ``regr_slope``
+    fits the line per group; a group reported in a single year has no slope.
+    The slope is in tonnes per hectare per year; ``fit_r2`` says how well a
+    straight line describes the yearly means.
     """
-    yearly = crop_yearly_trend(clean)
-    fitted = yearly.groupBy("Crop").agg(
+    keys = list(keys)
+    yearly = (
+        clean.where(F.col("Crop_Year").isNotNull())
+        .groupBy(*keys, "Crop_Year")
+        .agg(F.avg("Yield").alias("avg_yield"))
+    )
+    fitted = yearly.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_years"),
         F.min("Crop_Year").alias("first_year"),
         F.max("Crop_Year").alias("last_year"),
@@ -251,6 +258,20 @@ def crop_yield_slope(clean: DataFrame) -> DataFrame:
     )
 
 
+def crop_yield_slope(clean: DataFrame) -> DataFrame:
+    """Per crop, the least-squares trend of its yearly mean yield."""
+    return yield_slope(clean, ["Crop"])
+
+
+def district_yield_trend(clean: DataFrame) -> DataFrame:
+    """Per state, district and crop, the least-squares trend of yearly mean yield.
+
+    District names are qualified by their state, since a few names occur in
+    two states.
+    """
+    return yield_slope(clean, ["State", "District", "Crop"])
+
+
 def state_crop_diversity(clean: DataFrame) -> DataFrame:
     """Per state, how many crops share its sown area and how evenly.
 

@@ -213,12 +213,24 @@ def crop_yield_slope(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.crop_yield_slope(tables.clean_rows(spark, folder))
 
 
-CROP_YIELD_SLOPE_SQL = f"""WITH {CLEAN_CTE},
-yearly AS (SELECT Crop, Crop_Year, avg(Yield) AS avg_yield FROM clean WHERE Crop_Year IS NOT NULL GROUP BY Crop, Crop_Year)
-SELECT Crop, count(*)::BIGINT AS n_years, min(Crop_Year) AS first_year, max(Crop_Year) AS last_year,
+def _slope_sql(keys: str) -> str:
+    return f"""WITH {CLEAN_CTE},
+yearly AS (SELECT {keys}, Crop_Year, avg(Yield) AS avg_yield FROM clean WHERE Crop_Year IS NOT NULL GROUP BY {keys}, Crop_Year)
+SELECT {keys}, count(*)::BIGINT AS n_years, min(Crop_Year) AS first_year, max(Crop_Year) AS last_year,
        CASE WHEN count(*) > 1 THEN regr_slope(avg_yield, Crop_Year) END AS slope,
        CASE WHEN count(*) > 1 THEN regr_r2(avg_yield, Crop_Year) END AS fit_r2
-FROM yearly GROUP BY Crop"""
+FROM yearly GROUP BY {keys}"""
+
+
+CROP_YIELD_SLOPE_SQL = _slope_sql("Crop")
+
+
+def district_yield_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares trend of yearly mean yield per state, district and crop."""
+    return summaries.district_yield_trend(tables.clean_rows(spark, folder))
+
+
+DISTRICT_YIELD_TREND_SQL = _slope_sql("State, District, Crop")
 
 
 def state_crop_diversity(spark: SparkSession, folder: str) -> DataFrame:
