@@ -236,8 +236,8 @@ def yield_slope(clean: DataFrame, keys: Sequence[str] = ("Crop",)) -> DataFrame:
     Every year counts, unlike the endpoint change.  Yearly means are computed
     first (one row per group and year, combined map-side), then ``regr_slope``
     fits the line per group; a group reported in a single year has no slope.
-    The slope is in tonnes per hectare per year; ``fit_r2`` says how well a
-    straight line describes the yearly means.
+    The slope is in tonnes per hectare per year.  (No goodness of fit is
+    reported: for a nearly constant series it is dominated by rounding noise.)
     """
     keys = list(keys)
     yearly = (
@@ -250,12 +250,8 @@ def yield_slope(clean: DataFrame, keys: Sequence[str] = ("Crop",)) -> DataFrame:
         F.min("Crop_Year").alias("first_year"),
         F.max("Crop_Year").alias("last_year"),
         F.regr_slope("avg_yield", "Crop_Year").alias("slope"),
-        F.regr_r2("avg_yield", "Crop_Year").alias("fit_r2"),
-    )
-    several = F.col("n_years") > 1
-    return fitted.withColumns(
-        {"slope": F.when(several, F.col("slope")), "fit_r2": F.when(several, F.col("fit_r2"))}
     )
+    return fitted.withColumn("slope", F.when(F.col("n_years") > 1, F.col("slope")))
 
 
 def crop_yield_slope(clean: DataFrame) -> DataFrame:
