@@ -230,6 +230,10 @@ def yield_band_counts(clean: DataFrame) -> DataFrame:
     )
 
 
+#: Relative size below which a fitted yield change counts as no change.
+SLOPE_NOISE = 1e-9
+
+
 def yield_slope(clean: DataFrame, keys: Sequence[str] = ("Crop",)) -> DataFrame:
     """Per group of ``keys``, the least-squares trend of its yearly mean yield.
 
@@ -250,8 +254,13 @@ def yield_slope(clean: DataFrame, keys: Sequence[str] = ("Crop",)) -> DataFrame:
         F.min("Crop_Year").alias("first_year"),
         F.max("Crop_Year").alias("last_year"),
         F.regr_slope("avg_yield", "Crop_Year").alias("slope"),
+        F.max(F.abs("avg_yield")).alias("_level"),
     )
-    return fitted.withColumn("slope", F.when(F.col("n_years") > 1, F.col("slope")))
+    # A change below 1e-9 of the yield level over the covered years is rounding noise: report 0.
+    span = F.col("last_year") - F.col("first_year")
+    flat = F.abs(F.col("slope")) * span <= F.lit(SLOPE_NOISE) * F.col("_level")
+    slope = F.when(F.col("n_years") > 1, F.when(flat, F.lit(0.0)).otherwise(F.col("slope")))
+    return fitted.withColumn("slope", slope).drop("_level")
 
 
 def crop_yield_slope(clean: DataFrame) -> DataFrame:

@@ -217,7 +217,10 @@ def _slope_sql(keys: str) -> str:
     return f"""WITH {CLEAN_CTE},
 yearly AS (SELECT {keys}, Crop_Year, avg(Yield) AS avg_yield FROM clean WHERE Crop_Year IS NOT NULL GROUP BY {keys}, Crop_Year)
 SELECT {keys}, count(*)::BIGINT AS n_years, min(Crop_Year) AS first_year, max(Crop_Year) AS last_year,
-       CASE WHEN count(*) > 1 THEN regr_slope(avg_yield, Crop_Year) END AS slope
+       CASE WHEN count(*) > 1 THEN
+         CASE WHEN abs(regr_slope(avg_yield, Crop_Year)) * (max(Crop_Year) - min(Crop_Year)) <= 1e-9 * max(abs(avg_yield))
+              THEN 0.0 ELSE regr_slope(avg_yield, Crop_Year) END
+       END AS slope
 FROM yearly GROUP BY {keys}"""
 
 
