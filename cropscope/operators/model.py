@@ -34,8 +34,32 @@ FEATURE_COLUMN = "features"
 #: thousands; they stay numeric so the split search stays small, and every
 #: district code remains usable.
 CATEGORICAL = ("State_Index", "Crop_Index", "Season_Index")
-#: Memory for split statistics per pass; more nodes per pass means fewer scans.
-SPLIT_MEMORY_MB = 1024
+#: Upper bound for the split statistics one task keeps per pass (Spark's default;
+#: larger values did not speed up the fit).
+SPLIT_MEMORY_MB = 256
+
+
+def _megabytes(size: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    size = size.strip().lower().rstrip("b")
+    if size and size[-1] in units:
+        return int(float(size[:-1]) * units[size[-1]])
+    return int(float(size) / (1024 * 1024))
+
+
+def split_memory_mb(spark: SparkSession) -> int:
+    """Split-statistics budget per task: a quarter of the memory of one task slot, at most 256 MB.
+
+    Every concurrent task keeps its own statistics, so a small heap shared by
+    many task slots gets a smaller budget (more passes over the rows) rather
+    than running out of memory.
+    """
+    sc = spark.sparkContext
+    local = sc.master.startswith("local")
+    memory = spark.conf.get("spark.driver.memory" if local else "spark.executor.memory", None) or "1g"
+    slots = sc.defaultParallelism if local else int(spark.conf.get("spark.executor.cores", None) or 1)
+    per_slot = _megabytes(memory) // max(slots, 1)
+    return int(max(16, min(SPLIT_MEMORY_MB, per_slot // 4)))
 
 
 def training_rows(prepared: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
@@ -126,6 +150,7 @@ def forest(
     max_bins: int = 32,
     feature_subset: str = "auto",
     label: str = LABEL,
+    split_memory: int = SPLIT_MEMORY_MB,
 ) -> RandomForestRegressor:
     """The forest estimator of the yield model."""
     return RandomForestRegressor(
@@ -136,7 +161,7 @@ def forest(
         seed=seed,
         maxBins=max_bins,
         featureSubsetStrategy=feature_subset,
-        maxMemoryInMB=SPLIT_MEMORY_MB,
+        maxMemoryInMB=split_memory,
         cacheNodeIds=True,
         checkpointInterval=10,
     )
@@ -189,9 +214,11 @@ def fit_forest(
         sizes = category_sizes(train, cats)
     sizes = {c: sizes[c] for c in cats}
     train = with_category_metadata(spread(train), sizes).persist(StorageLevel.MEMORY_AND_DISK)
-    pipeline = Pipeline(
-        stages=[assembler(features), forest(num_trees, max_depth, seed, max_bins=bins_for(sizes), label=label)]
+    estimator = forest(
+        num_trees, max_depth, seed, max_bins=bins_for(sizes), label=label,
+        split_memory=split_memory_mb(train.sparkSession),
     )
+    pipeline = Pipeline(stages=[assembler(features), estimator])
     try:
         return pipeline.fit(train)
     finally:
@@ -227,6 +254,7 @@ def label_pipeline(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
+    split_memory: int = SPLIT_MEMORY_MB,
 ) -> Pipeline:
     """Label coding, feature packing and forest as one pipeline over raw labels.
 
@@ -249,7 +277,7 @@ def label_pipeline(
             indexer,
             as_number,
             assembler([*packed, *numeric]),
-            forest(num_trees, max_depth, seed, max_bins=max_bins),
+            forest(num_trees, max_depth, seed, max_bins=max_bins, split_memory=split_memory),
         ]
     )
 

@@ -136,7 +136,9 @@ def train_job(
     split = reliable_checkpoint(model.random_split(rows, seed=seed))
     train = split.where(F.col("split") == "train")
     bins = model.label_bins(train)
-    pipeline = model.label_pipeline(bins, MODEL_LABELS, MODEL_NUMERIC, num_trees, max_depth, seed)
+    pipeline = model.label_pipeline(
+        bins, MODEL_LABELS, MODEL_NUMERIC, num_trees, max_depth, seed, model.split_memory_mb(spark)
+    )
     fitted = pipeline.fit(model.spread(train))
     fitted.write().overwrite().save(f"{out}/model")
     scored = fitted.transform(split)
