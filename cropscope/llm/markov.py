@@ -176,6 +176,7 @@ def _round(texts: DataFrame, model: MarkovModel, usual: np.ndarray) -> MarkovMod
         .agg(*[F.sum(c).alias(c) for c in columns])
         .toArrow()
     )
+    shared.destroy()
     totals = np.zeros((STATES, size + 1 + STATES))
     totals[:, np.asarray(summed["at"])] = np.stack([np.asarray(summed[c]) for c in columns])
     emitted, start, moves = totals[:, :size] + PRIOR_WORDS * usual, totals[:, size] + 1, totals[:, size + 1 :] + 1

@@ -90,9 +90,9 @@ def fit_weights(labels: np.ndarray, rows: list[np.ndarray]) -> ToxicityModel:
 
 def _fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The one learner: reads the sample's features, yields the weights (feature -1 is the bias)."""
-    table = pa.Table.from_batches(list(batches))
-    if table.num_rows:
-        table = table.sort_by("place")
+    held = [batch for batch in batches if batch.num_rows]
+    if held:
+        table = pa.Table.from_batches(held).sort_by("place")
         lists = table.column("features").combine_chunks()
         rows = np.split(np.asarray(lists.flatten()), np.cumsum(lists.value_lengths())[:-1])
         model = fit_weights(np.asarray(table.column("label")), rows)
