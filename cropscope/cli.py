@@ -23,11 +23,11 @@ import argparse
 from cropscope.functions.calendar import DEFAULT_CALENDAR
 from cropscope.plans import jobs
 from cropscope.session import build_session
-from cropscope.sources.readers import read_calendar_map, read_reports
+from cropscope.sources.readers import read_calendar, read_reports
 
 
 def _calendar(spark, path):
-    return read_calendar_map(spark, path) if path else DEFAULT_CALENDAR
+    return read_calendar(spark, path) if path else DEFAULT_CALENDAR
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -18,11 +18,12 @@ whole.  The result equals the rules applied in the stated order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropscope.functions.calendar import DEFAULT_CALENDAR, with_month
 from cropscope.functions.labels import trim_spaces
 from cropscope.functions.parsing import parse_decimal, parse_decimal_unchecked, parse_year
 from cropscope.schema import LABELS, MEASURES, OBSERVATION_FIELDS, REQUIRED_FIELDS
@@ -141,7 +142,7 @@ def clean_from_groups(groups: DataFrame, limit: float = YIELD_LIMIT) -> DataFram
     )
 
 
-def light_clean(reports: DataFrame, calendar: dict[str, int] | None = None) -> DataFrame:
+def light_clean(reports: DataFrame, calendar: Mapping[str, int] | DataFrame = DEFAULT_CALENDAR) -> DataFrame:
     """The lighter cleaning used when no prepared table exists.
 
     Measures and year are read as numbers; rows with an unreadable or missing
@@ -149,10 +150,8 @@ def light_clean(reports: DataFrame, calendar: dict[str, int] | None = None) -> D
     de-duplicated, trimmed or capped, so repeats stay.  ``Month`` comes from
     the calendar, matched on the untrimmed season.
     """
-    from cropscope.functions.calendar import DEFAULT_CALENDAR, calendar_month
-
     typed = coerce_numeric(reports)
     kept = typed.where(
         F.col("Area").isNotNull() & F.col("Production").isNotNull() & (F.col("Yield") > 0)
     )
-    return kept.withColumn("Month", calendar_month("Season", calendar or DEFAULT_CALENDAR))
+    return with_month(kept, calendar)

@@ -2,8 +2,7 @@
 
 Label encodings are built as a dictionary table ``(column_name, label,
 count, code)`` from one aggregation over all four label columns at once, then
-joined back.  The dictionary has one row per distinct label, so it is
-broadcast after a size check; codes follow Spark's binary string order, which
+joined back.  Codes follow Spark's binary string order, which
 is code-point order.
 """
 
@@ -16,8 +15,7 @@ from pyspark.sql import functions as F
 
 from cropscope.functions import bands
 from cropscope.functions.bands import DEFAULT_EDGES, yield_band_left_closed
-from cropscope.functions.calendar import DEFAULT_CALENDAR, calendar_month
-from cropscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from cropscope.functions.calendar import DEFAULT_CALENDAR, with_month
 from cropscope.schema import LABELS, OBSERVATION_FIELDS
 from cropscope.session import reliable_checkpoint
 
@@ -26,9 +24,9 @@ FREQUENCY = "frequency"
 ALPHABETICAL = "alphabetical"
 
 
-def season_month(df: DataFrame, calendar: Mapping[str, int] = DEFAULT_CALENDAR) -> DataFrame:
+def season_month(df: DataFrame, calendar: Mapping[str, int] | DataFrame = DEFAULT_CALENDAR) -> DataFrame:
     """Adds ``Month``: the calendar month of ``Season`` matched exactly, else null."""
-    return df.withColumn("Month", calendar_month("Season", calendar))
+    return with_month(df, calendar)
 
 
 def yield_band(df: DataFrame, edges: Sequence[float] = DEFAULT_EDGES) -> DataFrame:
@@ -120,13 +118,12 @@ def apply_dictionary(
     dictionary: DataFrame,
     columns: Sequence[str] = LABELS,
     suffix: str = "_Index",
-    max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds ``<col><suffix>`` (double) for each column by joining the dictionary.
 
     A label missing from the dictionary gets null.
     """
-    lookup = bounded_broadcast(dictionary.select("column_name", "label", "code"), max_rows)
+    lookup = dictionary.select("column_name", "label", "code")
     out = df
     for c in columns:
         code_col = f"{c}{suffix}"
@@ -174,7 +171,7 @@ def category_dictionary(df: DataFrame, columns: Sequence[str] = LABELS) -> DataF
 
 def prepare(
     clean: DataFrame,
-    calendar: Mapping[str, int] = DEFAULT_CALENDAR,
+    calendar: Mapping[str, int] | DataFrame = DEFAULT_CALENDAR,
     dictionary: DataFrame | None = None,
 ) -> DataFrame:
     """Clean rows to the 16-column prepared table.
@@ -183,9 +180,9 @@ def prepare(
     ID and the four frequency codes.  ``dictionary`` may be passed when the
     caller already built it from the same rows.
     """
-    derived = clean.select(
+    derived = with_month(clean.select(*OBSERVATION_FIELDS), calendar).select(
         *OBSERVATION_FIELDS,
-        calendar_month("Season", calendar).alias("Month"),
+        "Month",
         yield_band_left_closed("Yield").alias("Productivity_Category"),
         decade_of("Crop_Year").alias("Decade"),
         F.monotonically_increasing_id().alias("ID"),

@@ -34,32 +34,11 @@ FEATURE_COLUMN = "features"
 #: thousands; they stay numeric so the split search stays small, and every
 #: district code remains usable.
 CATEGORICAL = ("State_Index", "Crop_Index", "Season_Index")
-#: Upper bound for the split statistics one task keeps per pass (Spark's default;
-#: larger values did not speed up the fit).
-SPLIT_MEMORY_MB = 256
-
-
-def _megabytes(size: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    size = size.strip().lower().rstrip("b")
-    if size and size[-1] in units:
-        return int(float(size[:-1]) * units[size[-1]])
-    return int(float(size) / (1024 * 1024))
-
-
-def split_memory_mb(spark: SparkSession) -> int:
-    """Split-statistics budget per task: a quarter of the memory of one task slot, at most 256 MB.
-
-    Every concurrent task keeps its own statistics, so a small heap shared by
-    many task slots gets a smaller budget (more passes over the rows) rather
-    than running out of memory.
-    """
-    sc = spark.sparkContext
-    local = sc.master.startswith("local")
-    memory = spark.conf.get("spark.driver.memory" if local else "spark.executor.memory", None) or "1g"
-    slots = sc.defaultParallelism if local else int(spark.conf.get("spark.executor.cores", None) or 1)
-    per_slot = _megabytes(memory) // max(slots, 1)
-    return int(max(16, min(SPLIT_MEMORY_MB, per_slot // 4)))
+#: Split statistics one task keeps per pass.  The value shapes the forest, so it is the
+#: same everywhere; it fits a task slot of a 1 GB heap.
+SPLIT_MEMORY_MB = 64
+#: Training rows per partition, about.
+PARTITION_ROWS = 100_000
 
 
 def training_rows(prepared: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
@@ -132,15 +111,15 @@ def exact_split(rows: DataFrame, test_fraction: float = TEST_FRACTION, seed: int
     return numbered.select(*cols, F.when(F.col("ID") < n_test, "test").otherwise("train").alias("split"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """``rows`` over at least as many partitions as the cluster has task slots.
+def dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt to partitions by value and sorted within them.
 
-    Tree growing scans the training rows once per level, one task per
-    partition; a small input that adaptive execution coalesced into a few
-    partitions would leave most cores idle.  Large inputs pass unchanged.
+    Which rows a tree is grown on depends on their partition and order.  Here both
+    follow from the rows alone, so the same rows give the same forest however many cores
+    or input files there are.
     """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(slots) if rows.rdd.getNumPartitions() < slots else rows
+    partitions = max(8, math.ceil(rows.count() / PARTITION_ROWS))
+    return rows.repartition(partitions, F.xxhash64(*rows.columns)).sortWithinPartitions(*rows.columns)
 
 
 def forest(
@@ -150,7 +129,6 @@ def forest(
     max_bins: int = 32,
     feature_subset: str = "auto",
     label: str = LABEL,
-    split_memory: int = SPLIT_MEMORY_MB,
 ) -> RandomForestRegressor:
     """The forest estimator of the yield model."""
     return RandomForestRegressor(
@@ -161,7 +139,7 @@ def forest(
         seed=seed,
         maxBins=max_bins,
         featureSubsetStrategy=feature_subset,
-        maxMemoryInMB=split_memory,
+        maxMemoryInMB=SPLIT_MEMORY_MB,
         cacheNodeIds=True,
         checkpointInterval=10,
     )
@@ -213,11 +191,8 @@ def fit_forest(
     if sizes is None:
         sizes = category_sizes(train, cats)
     sizes = {c: sizes[c] for c in cats}
-    train = with_category_metadata(spread(train), sizes).persist(StorageLevel.MEMORY_AND_DISK)
-    estimator = forest(
-        num_trees, max_depth, seed, max_bins=bins_for(sizes), label=label,
-        split_memory=split_memory_mb(train.sparkSession),
-    )
+    train = with_category_metadata(dealt(train), sizes).persist(StorageLevel.MEMORY_AND_DISK)
+    estimator = forest(num_trees, max_depth, seed, max_bins=bins_for(sizes), label=label)
     pipeline = Pipeline(stages=[assembler(features), estimator])
     try:
         return pipeline.fit(train)
@@ -254,7 +229,6 @@ def label_pipeline(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
-    split_memory: int = SPLIT_MEMORY_MB,
 ) -> Pipeline:
     """Label coding, feature packing and forest as one pipeline over raw labels.
 
@@ -277,7 +251,7 @@ def label_pipeline(
             indexer,
             as_number,
             assembler([*packed, *numeric]),
-            forest(num_trees, max_depth, seed, max_bins=max_bins, split_memory=split_memory),
+            forest(num_trees, max_depth, seed, max_bins=max_bins),
         ]
     )
 

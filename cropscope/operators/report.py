@@ -1,252 +1,173 @@
-"""The insights report: nine data-driven sections rendered as ordered text lines.
+"""The insights report: rankings, comparisons and totals of the reports as lines of text.
 
-The observation rows are aggregated once, into a small cube keyed by
-(State, Crop, Season, Crop_Year) plus a grouping set of districts; every
-section is then computed from the cube.  The big table is scanned and shuffled
-once, however many sections the report has, and the cube's size depends on
-the number of labels and years, not on the number of rows.
-
-Numbers are formatted like the report's readers expect: thousands separators
-and two decimals for totals, two decimals for means, signed percentages.
+The rows are aggregated once, to one row per combination of labels and year.  A second,
+small aggregation rolls those up to facts about every crop, state, season, year and pair,
+and all lines are written from the facts in one pass.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropscope.schema import PREPARED_COLUMNS
 from cropscope.session import reliable_checkpoint
 
-RULE = "-" * 80
-
-#: Section numbers and titles of the data-driven report sections.
+#: What each section answers.
 SECTIONS = {
-    1: "DATASET OVERVIEW",
-    2: "TOP PERFORMING CROPS",
-    3: "REGIONAL ANALYSIS",
-    4: "SEASONAL TRENDS",
-    5: "TEMPORAL TRENDS",
-    6: "CROP-WISE DETAILED INSIGHTS",
-    7: "BEST STATE-CROP COMBINATIONS",
-    8: "PRODUCTIVITY ANALYSIS",
-    10: "SURPRISING OBSERVATIONS",
+    1: "What the reports cover",
+    2: "Leading crops",
+    3: "Leading states",
+    4: "Seasons compared",
+    5: "Then and now",
+    6: "Where the land goes",
+    7: "Crops at their best place",
+    8: "A typical report",
+    9: "High yield on little land",
+}
+#: Label columns of each kind of fact.
+SCOPES = {
+    "crop": ["Crop"], "state": ["State"], "season": ["Season"], "year": ["Crop_Year"], "pair": ["State", "Crop"],
+    "district": ["District"], "all": [],
 }
 
 
-def thousands(x: Column) -> Column:
+def amount(value: Column) -> Column:
     """``1,234,567.89``: thousands separators, two decimals (ties to even)."""
-    return F.format_number(x, 2)
+    return F.format_number(value, 2)
 
 
-def plain(x: Column) -> Column:
-    """``1234567.89``: two decimals, no separators."""
-    return F.regexp_replace(F.format_number(x, 2), ",", "")
+def count_text(value: Column) -> Column:
+    """``1,234``: a whole number with thousands separators."""
+    return F.format_number(value.cast("bigint"), 0)
 
 
-def count_text(x: Column) -> Column:
-    """``1,234``: a count with thousands separators."""
-    return F.format_number(x.cast("bigint"), 0)
+def signed_percent(value: Column) -> Column:
+    """``+12.34 %`` or ``-5.00 %``."""
+    return F.concat(F.when(value >= 0, "+").otherwise(""), amount(value), F.lit(" %"))
 
 
-def signed_percent(x: Column) -> Column:
-    """``+12.34%`` or ``-5.00%``."""
-    return F.concat(F.when(x >= 0, F.lit("+")).otherwise(F.lit("")), plain(x), F.lit("%"))
-
-
-def report_cube(rows: DataFrame) -> DataFrame:
-    """Per (State, Crop, Season, Crop_Year): rows, sums, extremes and squared deviations.
-
-    A second grouping set holds one row per district so the
-    distinct district count comes from the same pass (grouping id 30; the main set has id 1).
-    """
-    cube = rows.groupingSets(
-        [["State", "Crop", "Season", "Crop_Year"], ["District"]], "State", "Crop", "Season", "Crop_Year", "District"
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("Yield").alias("sum_yield"),
-        (F.var_pop("Yield") * F.count(F.lit(1))).alias("m2_yield"),
-        F.min("Yield").alias("min_yield"),
-        F.max("Yield").alias("max_yield"),
-        F.sum("Production").alias("sum_production"),
-        F.sum("Area").alias("sum_area"),
-        F.grouping_id().alias("_gid"),
+def report_facts(rows: DataFrame) -> DataFrame:
+    """One row per fact: its scope, labels, number of reports, yield, production and area."""
+    measures = {
+        "n": F.count(F.lit(1)), "yields": F.sum("Yield"), "squares": F.sum(F.col("Yield") * F.col("Yield")),
+        "low": F.min("Yield"), "high": F.max("Yield"), "production": F.sum("Production"), "area": F.sum("Area"),
+    }
+    labels = ["State", "District", "Crop", "Season", "Crop_Year"]
+    cells = rows.groupBy(*labels).agg(*[value.alias(name) for name, value in measures.items()])
+    rolled = cells.groupingSets([[F.col(c) for c in keys] for keys in SCOPES.values()], *labels).agg(
+        *[{"low": F.min, "high": F.max}.get(name, F.sum)(name).alias(name) for name in measures],
+        F.grouping_id().alias("_set"),
     )
-    return cube
-
-
-def _ranked(df: DataFrame, keys: list[str], value: str, k: int, ascending: bool = False) -> DataFrame:
-    primary = F.col(value).asc() if ascending else F.col(value).desc()
-    w = Window.orderBy(primary, *[F.col(c).asc() for c in keys])
-    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-def _lines(section: int, block: int, df: DataFrame, text: Column, order: str = "rank") -> DataFrame:
-    return df.select(
-        F.lit(section).alias("section"), F.lit(block).alias("block"), F.col(order).cast("int").alias("item"), text.alias("line")
+    scope = F.coalesce(
+        *[
+            F.when(F.col("_set") == sum(1 << (len(labels) - 1 - k) for k, c in enumerate(labels) if c not in keys), name)
+            for name, keys in SCOPES.items()
+        ]
     )
-
-
-def _fixed(spark, section: int, block: int, texts: list[str]) -> DataFrame:
-    rows = [(section, block, i, t) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, "section int, block int, item int, line string")
-
-
-def insights_report(rows: DataFrame, n_columns: int = len(PREPARED_COLUMNS)) -> DataFrame:
-    """Report lines ``(line_no, section, line)`` in reading order.
-
-    ``rows`` are clean or prepared observations.  The cube is written once to
-    the shared checkpoint folder before any section reads it; a lazily cached
-    cube would be recomputed by every section that starts before the cache
-    fills.  The cube's size is bounded by the number of labels and years, so
-    it is stored as one partition and each section runs as one small task.
-    (``repartition``, not ``coalesce``: the cube's own aggregation stays
-    parallel and only its finished rows move.)
-    """
-    spark = rows.sparkSession
-    cube = reliable_checkpoint(report_cube(rows).repartition(1))
-    base = cube.where(F.col("_gid") == 1)
-    districts = cube.where((F.col("_gid") != 1) & F.col("District").isNotNull())
-
-    def by(keys: list[str]) -> DataFrame:
-        return base.groupBy(*keys).agg(
-            F.sum("n").alias("n"),
-            (F.sum("sum_yield") / F.sum("n")).alias("avg_yield"),
-            F.sum("sum_production").alias("total_production"),
-            F.sum("sum_area").alias("total_area"),
+    return rolled.withColumns({"scope": scope, "yield": F.col("yields") / F.col("n")}).drop("_set")
+
+
+class Ranking(NamedTuple):
+    """The first ``size`` facts of a scope by a measure, largest first unless ``upwards``."""
+
+    section: int
+    heading: str
+    scope: str
+    measure: str
+    size: int
+    upwards: bool = False
+
+
+RANKINGS = [
+    Ranking(2, "By harvest, tonnes", "crop", "production", 10),
+    Ranking(2, "By mean yield, tonnes per hectare", "crop", "yield", 10),
+    Ranking(3, "By sown area, hectares", "state", "area", 10),
+    Ranking(3, "By harvest, tonnes", "state", "production", 10),
+    Ranking(3, "By mean yield, tonnes per hectare", "state", "yield", 10),
+    Ranking(4, "Mean yield in tonnes per hectare, harvest in tonnes, area in hectares, reports", "season", "yield", 1000),
+    Ranking(6, "Crops by sown area, hectares", "crop", "area", 10),
+    Ranking(7, "Mean yield of a crop in a state, tonnes per hectare", "pair", "yield", 15),
+    Ranking(9, "Crops above the mean yield by sown area, hectares, least first", "crop", "area", 5, upwards=True),
+]
+
+
+def _ranked_lines(facts: DataFrame) -> DataFrame:
+    """(section, block, item, line) of all rankings: one sort for all of them."""
+    name = F.concat_ws(", ", "Crop", "State", "Season")
+    everything = F.concat_ws(" | ", *[amount(F.col(c)) for c in ("yield", "production", "area")], count_text(F.col("n")))
+    entries = []
+    for block, ranking in enumerate(RANKINGS, 1):
+        value = F.col(ranking.measure)
+        fits = F.col("scope") == ranking.scope
+        if ranking.section == 9:
+            fits &= F.col("yield") > F.col("mean_yield")
+        text = everything if ranking.section == 4 else amount(value)
+        entries.append(
+            F.struct(
+                F.lit(ranking.section).alias("section"), F.lit(block).alias("block"), F.lit(ranking.size).alias("size"),
+                F.when(fits, value if ranking.upwards else -value).alias("order"), name.alias("name"), text.alias("text"),
+            )
         )
-
-    parts: list[DataFrame] = []
-    for s, title in SECTIONS.items():
-        parts.append(_fixed(spark, s, 0, ["", f"[{s}] {title}", RULE]))
-
-    overview = base.agg(
-        F.sum("n").alias("n"),
-        F.count_distinct("Crop").alias("crops"),
-        F.count_distinct("State").alias("states"),
-        F.count_distinct("Season").alias("seasons"),
-        F.min("Crop_Year").alias("first"),
-        F.max("Crop_Year").alias("last"),
-    ).withColumn("districts", districts.agg(F.count(F.lit(1))).scalar())
-    ov_lines = [
-        F.concat(F.lit("Total Records: "), count_text(F.col("n"))),
-        F.lit(f"Total Features: {n_columns}"),
-        F.concat(F.lit("Unique Crops: "), F.col("crops").cast("string")),
-        F.concat(F.lit("Unique States: "), F.col("states").cast("string")),
-        F.concat(F.lit("Unique Districts: "), F.col("districts").cast("string")),
-        F.concat(F.lit("Unique Seasons: "), F.col("seasons").cast("string")),
-        F.concat(F.lit("Year Range: "), F.col("first").cast("string"), F.lit(" - "), F.col("last").cast("string")),
+    mean = F.max(F.when(F.col("scope") == "all", F.col("yield"))).over(Window.partitionBy())
+    found = facts.withColumn("mean_yield", mean).select(F.inline(F.array(*entries))).where(F.col("order").isNotNull())
+    place = F.row_number().over(Window.partitionBy("block").orderBy("order", "name"))
+    line = F.format_string("%3d  %s: %s", "item", "name", "text")
+    return found.withColumn("item", place).where("item <= size").select("section", "block", "item", line.alias("line"))
+
+
+def _total_lines(facts: DataFrame) -> DataFrame:
+    """(section, block, item, line) of the sections that state single numbers."""
+    whole = lambda column: F.max(F.when(F.col("scope") == "all", F.col(column)))
+    in_year = (F.col("scope") == "year") & F.col("Crop_Year").isNotNull()
+    year = F.when(in_year, F.col("Crop_Year"))
+    totals = facts.agg(
+        *[whole(c).alias(c) for c in ("n", "yield", "squares", "low", "high", "production", "area")],
+        *[F.count_if(F.col("scope") == scope).alias(f"{scope}s") for scope in ("crop", "state", "season", "district")],
+        F.min(year).alias("first"), F.max(year).alias("last"),
+        *[pick(c, year).alias(f"{end}_{c}") for end, pick in (("first", F.min_by), ("last", F.max_by)) for c in ("yield", "production")],
+    ).where("n > 0")
+    deviation = F.sqrt((F.col("squares") - F.col("n") * F.pow("yield", 2)) / (F.col("n") - 1))
+    change = (F.col("last_yield") / F.col("first_yield") - 1) * 100
+    texts = {
+        1: [
+            F.format_string("%s reports from %s to %s", count_text(F.col("n")), "first", "last"),
+            F.format_string("%d crops, %d seasons, %d states, %d districts", "crops", "seasons", "states", "districts"),
+        ],
+        5: [
+            *[
+                F.format_string("%s: %s tonnes per hectare, %s tonnes in all", end, amount(F.col(f"{end}_yield")), amount(F.col(f"{end}_production")))
+                for end in ("first", "last")
+            ],
+            F.concat(F.lit("Change of the mean yield: "), signed_percent(change)),
+        ],
+        8: [
+            F.format_string("Yield: %s tonnes per hectare on average, deviation %s", amount(F.col("yield")), F.coalesce(amount(deviation), F.lit("-"))),
+            F.format_string("Yields range from %s to %s", amount(F.col("low")), amount(F.col("high"))),
+            F.format_string("%s tonnes from %s hectares", amount(F.col("production") / F.col("n")), amount(F.col("area") / F.col("n"))),
+        ],
+    }
+    lines = [
+        F.struct(F.lit(section).alias("section"), F.lit(0).alias("block"), F.lit(k).alias("item"), line.alias("line"))
+        for section, own in texts.items()
+        for k, line in enumerate(own, 1)
     ]
-    parts.append(
-        overview.select(
-            F.explode(F.array(*[F.struct(F.lit(i).alias("item"), t.alias("line")) for i, t in enumerate(ov_lines)])).alias("l")
-        ).select(F.lit(1).alias("section"), F.lit(1).alias("block"), "l.item", "l.line")
-    )
+    return totals.select(F.inline(F.array(*lines)))
 
-    crops, states, seasons = by(["Crop"]), by(["State"]), by(["Season"])
-
-    def ranking(section: int, block: int, title: str, df: DataFrame, keys: list[str], value: str, k: int, text: Column, ascending: bool = False) -> None:
-        parts.append(_fixed(spark, section, block, ["", title]))
-        parts.append(_lines(section, block + 1, _ranked(df, keys, value, k, ascending), text))
-
-    item = F.concat(F.lit("  "), F.col("rank").cast("string"), F.lit(". "))
-    ranking(2, 10, "Top 10 Crops by Total Production:", crops, ["Crop"], "total_production", 10,
-            F.concat(item, F.col("Crop"), F.lit(": "), thousands(F.col("total_production")), F.lit(" tonnes")))
-    ranking(2, 20, "Top 10 Crops by Average Yield:", crops, ["Crop"], "avg_yield", 10,
-            F.concat(item, F.col("Crop"), F.lit(": "), plain(F.col("avg_yield")), F.lit(" tonnes/hectare")))
-    ranking(3, 10, "Top 10 States by Cultivated Area:", states, ["State"], "total_area", 10,
-            F.concat(item, F.col("State"), F.lit(": "), thousands(F.col("total_area")), F.lit(" hectares")))
-    ranking(3, 20, "Top 10 States by Total Production:", states, ["State"], "total_production", 10,
-            F.concat(item, F.col("State"), F.lit(": "), thousands(F.col("total_production")), F.lit(" tonnes")))
-    ranking(3, 30, "Top 10 States by Average Yield:", states, ["State"], "avg_yield", 10,
-            F.concat(item, F.col("State"), F.lit(": "), plain(F.col("avg_yield")), F.lit(" tonnes/hectare")))
-
-    parts.append(_fixed(spark, 4, 10, ["", "Seasonal Performance Analysis:"]))
-    season_rank = _ranked(seasons, ["Season"], "avg_yield", 1 << 30)
-    season_block = F.array(
-        F.lit(""),
-        F.concat(F.col("Season"), F.lit(":")),
-        F.concat(F.lit("  Average Yield: "), plain(F.col("avg_yield")), F.lit(" tonnes/hectare")),
-        F.concat(F.lit("  Total Production: "), thousands(F.col("total_production")), F.lit(" tonnes")),
-        F.concat(F.lit("  Total Area: "), thousands(F.col("total_area")), F.lit(" hectares")),
-        F.concat(F.lit("  Number of Records: "), count_text(F.col("n"))),
-    )
-    parts.append(
-        season_rank.select("rank", F.posexplode(season_block).alias("pos", "line")).select(
-            F.lit(4).alias("section"), F.lit(11).alias("block"), (F.col("rank") * 10 + F.col("pos")).cast("int").alias("item"), "line"
-        )
-    )
 
-    years = by(["Crop_Year"]).where(F.col("Crop_Year").isNotNull())
-    ends = years.agg(
-        F.min("Crop_Year").alias("fy"), F.max("Crop_Year").alias("ly"),
-        F.min_by("avg_yield", "Crop_Year").alias("fa"), F.max_by("avg_yield", "Crop_Year").alias("la"),
-        F.min_by("total_production", "Crop_Year").alias("fp"), F.max_by("total_production", "Crop_Year").alias("lp"),
-    ).where(F.col("fy").isNotNull())
-    change = F.when(F.col("fy") == F.col("ly"), F.lit(0.0)).otherwise(F.try_divide(F.col("la") - F.col("fa"), F.col("fa")) * 100)
-    yr_lines = [
-        F.lit(""),
-        F.lit("Year-over-Year Analysis:"),
-        F.concat(F.lit("  First Year ("), F.col("fy").cast("string"), F.lit("):")),
-        F.concat(F.lit("    Average Yield: "), plain(F.col("fa")), F.lit(" tonnes/hectare")),
-        F.concat(F.lit("    Total Production: "), thousands(F.col("fp")), F.lit(" tonnes")),
-        F.lit(""),
-        F.concat(F.lit("  Latest Year ("), F.col("ly").cast("string"), F.lit("):")),
-        F.concat(F.lit("    Average Yield: "), plain(F.col("la")), F.lit(" tonnes/hectare")),
-        F.concat(F.lit("    Total Production: "), thousands(F.col("lp")), F.lit(" tonnes")),
-        F.lit(""),
-        F.concat(F.lit("  Yield Change: "), signed_percent(change)),
-    ]
-    parts.append(
-        ends.select(F.posexplode(F.array(*yr_lines)).alias("item", "line")).select(
-            F.lit(5).alias("section"), F.lit(10).alias("block"), F.col("item").cast("int"), "line"
-        )
-    )
+def insights_report(rows: DataFrame) -> DataFrame:
+    """Report lines ``(line_no, section, line)`` in reading order, from clean or prepared rows.
 
-    ranking(6, 10, "Most Widely Cultivated Crops (by area):", crops, ["Crop"], "total_area", 10,
-            F.concat(item, F.col("Crop"), F.lit(": "), thousands(F.col("total_area")), F.lit(" hectares")))
-    ranking(6, 20, "Most Productive Crops (by total output):", crops, ["Crop"], "total_production", 10,
-            F.concat(item, F.col("Crop"), F.lit(": "), thousands(F.col("total_production")), F.lit(" tonnes")))
-    ranking(7, 10, "Top 15 State-Crop Combinations by Yield:", by(["State", "Crop"]), ["State", "Crop"], "avg_yield", 15,
-            F.concat(item, F.col("State"), F.lit(" - "), F.col("Crop"), F.lit(": "), plain(F.col("avg_yield")), F.lit(" tonnes/hectare")))
-
-    mean_yield = base.agg(F.sum("sum_yield") / F.sum("n")).scalar()
-    # Pooled sample deviation: within-group squared deviations plus between-group ones.
-    overall = base.agg(
-        F.sum("n").alias("n"), F.min("min_yield").alias("mn"), F.max("max_yield").alias("mx"),
-        F.sum("sum_area").alias("sa"), F.sum("sum_production").alias("sp"),
-        F.sum(F.col("m2_yield") + F.col("n") * F.pow(F.col("sum_yield") / F.col("n") - mean_yield, 2)).alias("m2"),
-    ).withColumns(
-        {"mean": mean_yield, "sd": F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1)))}
-    )
-    prod_lines = [
-        F.lit(""),
-        F.lit("Overall Productivity Statistics:"),
-        F.concat(F.lit("  Mean Yield: "), plain(F.col("mean")), F.lit(" tonnes/hectare")),
-        F.concat(F.lit("  Standard Deviation: "), plain(F.col("sd"))),
-        F.concat(F.lit("  Minimum Yield: "), plain(F.col("mn")), F.lit(" tonnes/hectare")),
-        F.concat(F.lit("  Maximum Yield: "), plain(F.col("mx")), F.lit(" tonnes/hectare")),
-        F.concat(F.lit("  Mean Area: "), plain(F.col("sa") / F.col("n")), F.lit(" hectares")),
-        F.concat(F.lit("  Mean Production: "), plain(F.col("sp") / F.col("n")), F.lit(" tonnes")),
-    ]
-    parts.append(
-        overall.select(F.posexplode(F.array(*prod_lines)).alias("item", "line")).select(
-            F.lit(8).alias("section"), F.lit(10).alias("block"), F.col("item").cast("int"), "line"
-        )
+    Without rows the report has headings only.
+    """
+    facts = reliable_checkpoint(report_facts(rows))
+    headings = [(section, -1, 0, f"{section}. {title}") for section, title in SECTIONS.items()]
+    headings += [(ranking.section, block, 0, f"  {ranking.heading}") for block, ranking in enumerate(RANKINGS, 1)]
+    lines = (
+        rows.sparkSession.createDataFrame(headings, "section int, block int, item int, line string")
+        .union(_total_lines(facts))
+        .union(_ranked_lines(facts))
     )
-
-    above = crops.where(F.col("avg_yield") > mean_yield)
-    ranking(10, 10, "High-Yield Underutilized Crops (Opportunities):", above, ["Crop"], "total_area", 5,
-            F.concat(item, F.col("Crop"), F.lit(": Yield "), plain(F.col("avg_yield")), F.lit(", Area "), thousands(F.col("total_area")), F.lit(" hectares")),
-            ascending=True)
-    parts.append(_fixed(spark, 10, 30, [
-        "",
-        "  -> These crops show high yields but are cultivated in smaller areas.",
-        "  -> Potential opportunity for expansion and increased production.",
-    ]))
-
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
-    order = [F.col("section"), F.col("block"), F.col("item")]
-    return lines.select(F.row_number().over(Window.orderBy(*order)).alias("line_no"), "section", "line")
+    number = F.row_number().over(Window.orderBy("section", "block", "item"))
+    return lines.select(number.alias("line_no"), "section", "line")

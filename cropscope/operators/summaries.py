@@ -230,10 +230,6 @@ def yield_band_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-#: Relative size below which a fitted yield change counts as no change.
-SLOPE_NOISE = 1e-9
-
-
 def yield_slope(clean: DataFrame, keys: Sequence[str] = ("Crop",)) -> DataFrame:
     """Per group of ``keys``, the least-squares trend of its yearly mean yield.
 
@@ -254,13 +250,8 @@ def yield_slope(clean: DataFrame, keys: Sequence[str] = ("Crop",)) -> DataFrame:
         F.min("Crop_Year").alias("first_year"),
         F.max("Crop_Year").alias("last_year"),
         F.regr_slope("avg_yield", "Crop_Year").alias("slope"),
-        F.max(F.abs("avg_yield")).alias("_level"),
     )
-    # A change below 1e-9 of the yield level over the covered years is rounding noise: report 0.
-    span = F.col("last_year") - F.col("first_year")
-    flat = F.abs(F.col("slope")) * span <= F.lit(SLOPE_NOISE) * F.col("_level")
-    slope = F.when(F.col("n_years") > 1, F.when(flat, F.lit(0.0)).otherwise(F.col("slope")))
-    return fitted.withColumn("slope", slope).drop("_level")
+    return fitted.withColumn("slope", F.when(F.col("n_years") > 1, F.col("slope")))
 
 
 def crop_yield_slope(clean: DataFrame) -> DataFrame:
@@ -294,3 +285,12 @@ def state_crop_diversity(clean: DataFrame) -> DataFrame:
         (-F.sum(F.col("share") * F.log(F.col("share")))).alias("entropy"),
     )
     return per_state.withColumn("effective_crops", F.exp("entropy"))
+
+
+def crop_diversity_by_year(clean: DataFrame) -> DataFrame:
+    """Per state and year, the number of crops grown and the Shannon entropy of their area shares."""
+    per_crop = clean.where(F.col("Crop_Year").isNotNull()).groupBy("State", "Crop_Year", "Crop").agg(F.sum("Area").alias("area"))
+    share = F.col("area") / F.sum("area").over(Window.partitionBy("State", "Crop_Year"))
+    return per_crop.withColumn("share", share).groupBy("State", "Crop_Year").agg(
+        F.count(F.lit(1)).alias("n_crops"), F.abs(F.sum(F.col("share") * F.log("share"))).alias("area_entropy")
+    )

@@ -77,7 +77,7 @@ def _encoded_sql(dictionary: str, labels: tuple[str, ...] = ("State", "District"
 
 def encode_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows with frequency codes of the four labels."""
-    return features.encode_by_frequency(tables.clean_rows(spark, folder))
+    return features.encode_by_frequency(tables.settled_rows(spark, folder))
 
 
 ENCODE_BY_FREQUENCY_SQL = f"WITH {CLEAN_CTE}, {frequency_dictionary_cte()} {_encoded_sql('freq_dict')}"
@@ -85,7 +85,7 @@ ENCODE_BY_FREQUENCY_SQL = f"WITH {CLEAN_CTE}, {frequency_dictionary_cte()} {_enc
 
 def encode_alphabetically(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows with alphabetical codes of the four labels."""
-    return features.encode_alphabetically(tables.clean_rows(spark, folder))
+    return features.encode_alphabetically(tables.settled_rows(spark, folder))
 
 
 ENCODE_ALPHABETICALLY_SQL = f"WITH {CLEAN_CTE}, {frequency_dictionary_cte()} {_encoded_sql('alpha_dict')}"
@@ -93,7 +93,7 @@ ENCODE_ALPHABETICALLY_SQL = f"WITH {CLEAN_CTE}, {frequency_dictionary_cte()} {_e
 
 def ensure_encoded(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency-coded rows without State and Season codes, completed alphabetically."""
-    encoded = features.encode_by_frequency(tables.clean_rows(spark, folder))
+    encoded = features.encode_by_frequency(tables.settled_rows(spark, folder))
     return features.ensure_encoded(encoded.drop("State_Index", "Season_Index"))
 
 

@@ -34,7 +34,7 @@ def load_or_prepare(
     spark: SparkSession,
     prepared_path: str,
     raw_path: str,
-    calendar: Mapping[str, int] = DEFAULT_CALENDAR,
+    calendar: Mapping[str, int] | DataFrame = DEFAULT_CALENDAR,
     encode: bool = False,
 ) -> DataFrame:
     """The prepared table, or lightly cleaned raw reports when it does not exist.
@@ -49,7 +49,7 @@ def load_or_prepare(
     except AnalysisException as err:
         if not _is_missing_path(err):
             raise
-        loaded = cleaning.light_clean(read_reports(spark, raw_path), dict(calendar))
+        loaded = cleaning.light_clean(read_reports(spark, raw_path), calendar)
     return features.ensure_encoded(loaded) if encode else loaded
 
 
@@ -57,7 +57,7 @@ def stored_or_history(
     spark: SparkSession,
     prepared_path: str,
     raw_path: str,
-    calendar: Mapping[str, int] = DEFAULT_CALENDAR,
+    calendar: Mapping[str, int] | DataFrame = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Advice history: the stored prepared table, or clean rows with their month.
 
@@ -77,7 +77,7 @@ def prepare_job(
     spark: SparkSession,
     raw: DataFrame,
     out_dir: str,
-    calendar: Mapping[str, int] = DEFAULT_CALENDAR,
+    calendar: Mapping[str, int] | DataFrame = DEFAULT_CALENDAR,
     csv_single_file: bool = False,
 ) -> DataFrame:
     """Raw reports to the prepared table and its companions.
@@ -137,9 +137,11 @@ def train_job(
     train = split.where(F.col("split") == "train")
     bins = model.label_bins(train)
     pipeline = model.label_pipeline(
-        bins, MODEL_LABELS, MODEL_NUMERIC, num_trees, max_depth, seed, model.split_memory_mb(spark)
+        bins, MODEL_LABELS, MODEL_NUMERIC, num_trees, max_depth, seed
     )
-    fitted = pipeline.fit(model.spread(train))
+    dealt = model.dealt(train).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = pipeline.fit(dealt)
+    dealt.unpersist()
     fitted.write().overwrite().save(f"{out}/model")
     scored = fitted.transform(split)
     metrics = evaluation.regression_metrics(scored).persist()
@@ -169,11 +171,12 @@ def train_from_storage(
     prepared_path: str,
     raw_path: str,
     out_dir: str,
-    calendar: Mapping[str, int] = DEFAULT_CALENDAR,
+    calendar: Mapping[str, int] | DataFrame = DEFAULT_CALENDAR,
+    **settings: int,
 ) -> DataFrame:
-    """:func:`train_job` on the stored prepared table, or on lightly cleaned raw
+    """:func:`train_job`, with its ``settings``, on the stored prepared table, or on lightly cleaned raw
     reports when that table is missing."""
-    return train_job(spark, load_or_prepare(spark, prepared_path, raw_path, calendar), out_dir)
+    return train_job(spark, load_or_prepare(spark, prepared_path, raw_path, calendar), out_dir, **settings)
 
 
 def report_job(prepared: DataFrame, out_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropscope.operators import recommend
 from cropscope.plans import tables
+from cropscope.session import reliable_checkpoint
 from cropscope.plans.sql_fragments import CLEAN_CTE, HISTORY_CTE
 
 
@@ -85,7 +86,7 @@ RECOMMENDATION_INDEX_SQL = f"WITH {_INDEX_CTE} SELECT * FROM idx"
 
 def recommendation_scope(spark: SparkSession, folder: str) -> DataFrame:
     """The history tier each request is answered from."""
-    index = recommend.recommendation_index(tables.history(spark, folder))
+    index = reliable_checkpoint(recommend.recommendation_index(tables.history(spark, folder)))
     return recommend.recommendation_scope(tables.requests(spark, folder), index).select("request_id", "tier")
 
 

@@ -197,7 +197,7 @@ DESCRIBE_COLUMNS_SQL = f"WITH {CLEAN_CTE} " + " UNION ALL ".join(
 
 def describe_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quartiles with count, mean, deviation, min and max of numeric clean columns."""
-    return profiling.describe_quartiles(tables.clean_rows(spark, folder), list(_NUMERIC))
+    return profiling.describe_quartiles(tables.settled_rows(spark, folder), list(_NUMERIC))
 
 
 DESCRIBE_QUARTILES_SQL = f"WITH {CLEAN_CTE} " + " UNION ALL ".join(
@@ -218,8 +218,7 @@ def _slope_sql(keys: str) -> str:
 yearly AS (SELECT {keys}, Crop_Year, avg(Yield) AS avg_yield FROM clean WHERE Crop_Year IS NOT NULL GROUP BY {keys}, Crop_Year)
 SELECT {keys}, count(*)::BIGINT AS n_years, min(Crop_Year) AS first_year, max(Crop_Year) AS last_year,
        CASE WHEN count(*) > 1 THEN
-         CASE WHEN abs(regr_slope(avg_yield, Crop_Year)) * (max(Crop_Year) - min(Crop_Year)) <= 1e-9 * max(abs(avg_yield))
-              THEN 0.0 ELSE regr_slope(avg_yield, Crop_Year) END
+         regr_slope(avg_yield, Crop_Year)
        END AS slope
 FROM yearly GROUP BY {keys}"""
 
@@ -246,3 +245,26 @@ shares AS (SELECT *, area / sum(area) OVER (PARTITION BY State) AS share FROM pa
 SELECT State, count(*)::BIGINT AS n_crops, sum(area) AS total_area, -sum(share * ln(share)) AS entropy,
        exp(-sum(share * ln(share))) AS effective_crops
 FROM shares GROUP BY State"""
+
+
+def yield_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows whose yield is far from the median of their state and crop."""
+    return profiling.yield_outliers(tables.settled_rows(spark, folder))
+
+
+YIELD_OUTLIERS_SQL = f"""WITH {CLEAN_CTE},
+centred AS (SELECT *, median(Yield) OVER (PARTITION BY State, Crop) AS median_yield FROM clean),
+measured AS (SELECT *, median(abs(Yield - median_yield)) OVER (PARTITION BY State, Crop) AS mad FROM centred),
+scored AS (SELECT *, CASE WHEN mad > 0 THEN 0.6745 * (Yield - median_yield) / mad END AS robust_z FROM measured)
+SELECT * FROM scored WHERE abs(robust_z) > 3.5 OR (mad = 0 AND Yield <> median_yield)"""
+
+
+def crop_diversity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of crops and evenness of their area shares per state and year."""
+    return summaries.crop_diversity_by_year(tables.clean_rows(spark, folder))
+
+
+CROP_DIVERSITY_BY_YEAR_SQL = f"""WITH {CLEAN_CTE},
+crops AS (SELECT State, Crop_Year, Crop, sum(Area) AS area FROM clean WHERE Crop_Year IS NOT NULL GROUP BY ALL),
+shares AS (SELECT *, area / sum(area) OVER (PARTITION BY State, Crop_Year) AS share FROM crops)
+SELECT State, Crop_Year, count(*) AS n_crops, abs(sum(share * ln(share))) AS area_entropy FROM shares GROUP BY ALL"""

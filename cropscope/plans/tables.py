@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropscope.operators.cleaning import clean_observations
 from cropscope.operators.features import prepare, season_month
-from cropscope.sources.readers import read_calendar_map, read_reports, read_requests, table_path
+from cropscope.session import reliable_checkpoint
+from cropscope.sources.readers import read_calendar, read_reports, read_requests, table_path
 
 REPORTS = "crop_reports"
 REQUESTS = "crop_requests"
@@ -23,9 +24,9 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_requests(spark, table_path(folder, REQUESTS))
 
 
-def calendar(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The folder's sowing calendar as a season-to-month dictionary."""
-    return read_calendar_map(spark, table_path(folder, CALENDAR))
+def calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's sowing calendar (season, month)."""
+    return read_calendar(spark, table_path(folder, CALENDAR))
 
 
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +34,11 @@ def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     return clean_observations(reports(spark, folder))
 
 
+def settled_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean rows, written once for queries that read them more than once."""
+    return reliable_checkpoint(clean_rows(spark, folder))
+
+
 def history(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows with the calendar month of their season: the advice history."""
     return season_month(clean_rows(spark, folder), calendar(spark, folder))
@@ -40,4 +46,4 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepared_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The 16-column prepared table, built from the folder's reports and calendar."""
-    return prepare(clean_rows(spark, folder), calendar(spark, folder))
+    return prepare(settled_rows(spark, folder), calendar(spark, folder))

@@ -6,7 +6,6 @@ position; requests and calendars are read with a declared schema.
 
 from cropscope.sources.readers import (
     read_calendar,
-    read_calendar_map,
     read_reports,
     read_requests,
     scan_csv,
@@ -16,7 +15,6 @@ from cropscope.sources.sinks import write_csv, write_json, write_parquet, write_
 
 __all__ = [
     "read_calendar",
-    "read_calendar_map",
     "read_reports",
     "read_requests",
     "scan_csv",

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from cropscope.schema import CALENDAR_SCHEMA, OBSERVATION_FIELDS, REQUEST_SCHEMA
 
-#: Largest calendar accepted; a calendar is a lookup, not data that grows.
-MAX_CALENDAR_ENTRIES = 1000
-
-
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -37,7 +33,13 @@ def bind_by_name(df: DataFrame, required: Iterable[str]) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Raw crop reports (Parquet), columns bound by trimmed name."""
+    """Raw crop reports, columns bound by trimmed name.
+
+    A path that ends in ``.csv`` (a file or a folder of files) is read as CSV, any other
+    as Parquet.
+    """
+    if path.rstrip("/").lower().endswith(".csv"):
+        return bind_by_name(scan_csv(spark, path), OBSERVATION_FIELDS)
     return bind_by_name(spark.read.parquet(path), OBSERVATION_FIELDS)
 
 
@@ -52,7 +54,8 @@ def scan_csv(
 
     By default every field is read as text, which is what the cleaning rules
     expect; ``infer_types`` asks Spark to infer column types instead (one
-    extra pass over the input).  Empty fields are null; ``null_tokens`` adds
+    extra pass over the input).  Fields may hold line breaks, and quotes are
+    doubled inside quotes.  Empty fields are null, quoted or not; ``null_tokens`` adds
     more spellings of null (``NA``, ``None`` ...), matched on the whole field.
     """
     df = spark.read.csv(
@@ -61,9 +64,11 @@ def scan_csv(
         inferSchema=infer_types,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        multiLine=True,
+        escape='"',
     )
     df = strip_headers(df)
-    tokens = list(null_tokens)
+    tokens = ["", *null_tokens]
     if tokens:
         df = df.select(
             *[
@@ -86,25 +91,3 @@ def read_calendar(spark: SparkSession, path: str) -> DataFrame:
     """The sowing calendar table (season, month)."""
     df = strip_headers(spark.read.parquet(path))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CALENDAR_SCHEMA.fields])
-
-
-def read_calendar_map(spark: SparkSession, path: str) -> dict[str, int]:
-    """The sowing calendar as a dictionary, for use as a literal lookup.
-
-    A calendar lists one month per season; its size is checked so that a
-    mistaken path cannot pull a large table into the driver.
-    """
-    rows = (
-        read_calendar(spark, path)
-        .where(F.col("season").isNotNull() & F.col("month").isNotNull())
-        .limit(MAX_CALENDAR_ENTRIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CALENDAR_ENTRIES:
-        raise ValueError(f"calendar at {path} has more than {MAX_CALENDAR_ENTRIES} entries")
-    calendar: dict[str, int] = {}
-    for row in rows:
-        if row["season"] in calendar and calendar[row["season"]] != row["month"]:
-            raise ValueError(f"calendar lists season {row['season']!r} twice")
-        calendar[row["season"]] = int(row["month"])
-    return calendar

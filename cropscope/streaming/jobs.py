@@ -45,24 +45,13 @@ def _landing(spark: SparkSession, path: str, schema, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def clean_stream(reports: DataFrame, limit: float = YIELD_LIMIT, repeat_window: str | None = None) -> DataFrame:
+def clean_stream(reports: DataFrame, limit: float = YIELD_LIMIT) -> DataFrame:
     """Clean rows of a stream of raw reports, de-duplicated across all batches.
 
-    By default every distinct row is remembered, so a repeat is caught however
-    late it lands.  ``repeat_window`` (e.g. ``"30 days"``) bounds the state
-    instead: a row is remembered until the receipt-time watermark passes it by
-    that much, and rows landing later than that are dropped as late.  Use it
-    only when repeats are known to arrive within the window.
+    Every distinct row is remembered, so a repeat is caught however late it lands.
     """
     raw = reports.where(plausible_raw_condition(limit))
-    if repeat_window:
-        distinct = (
-            raw.withWatermark("received_at", repeat_window)
-            .dropDuplicatesWithinWatermark(list(OBSERVATION_FIELDS))
-            .select(*OBSERVATION_FIELDS)
-        )
-    else:
-        distinct = raw.select(*OBSERVATION_FIELDS).dropDuplicates(list(OBSERVATION_FIELDS))
+    distinct = raw.select(*OBSERVATION_FIELDS).dropDuplicates(list(OBSERVATION_FIELDS))
     typed = typed_columns()
     return distinct.select(
         *[
@@ -88,14 +77,10 @@ def clean_reports_stream(
     files_per_batch: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
-    repeat_window: str | None = None,
 ) -> StreamingQuery:
-    """Appends clean rows of newly landed report files to a Parquet table at ``output``.
-
-    ``repeat_window`` bounds the de-duplication state; see :func:`clean_stream`.
-    """
+    """Appends clean rows of newly landed report files to a Parquet table at ``output``."""
     _use_rocksdb(spark)
-    cleaned = clean_stream(_landing(spark, landing, RAW_REPORT_SCHEMA, files_per_batch), repeat_window=repeat_window)
+    cleaned = clean_stream(_landing(spark, landing, RAW_REPORT_SCHEMA, files_per_batch))
     writer = (
         cleaned.writeStream.format("parquet")
         .outputMode("append")

@@ -32,7 +32,7 @@ def test_prepare_recommend_and_report_from_the_command_line(spark, sample_folder
     report = os.path.join(scratch, "report")
     cli.main(["report", "--prepared", os.path.join(prep, "prepared"), "--out", report])
     text = spark.read.text(os.path.join(report, "report")).collect()
-    assert any(r.value.startswith("Total Records: ") for r in text)
+    assert any(" reports from " in r.value for r in text)
 
 
 def test_prepare_job_rows_equal_clean_rows(spark, sample_folder, scratch):

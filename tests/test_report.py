@@ -1,21 +1,33 @@
-from pyspark.sql import functions as F
-
 from cropscope.operators import rankings, summaries
-from cropscope.operators.report import insights_report
+from cropscope.operators.cleaning import clean_observations
+from cropscope.operators.report import SECTIONS, insights_report
 from cropscope.plans import tables
 
 
 def test_report_lines_agree_with_operators(spark, sample_folder):
-    clean = tables.clean_rows(spark, sample_folder)
-    lines = [r["line"] for r in insights_report(clean).orderBy("line_no").collect()]
-    n = clean.count()
-    assert f"Total Records: {n:,}" in lines
-    top = rankings.top_crops_by_production(clean).first()
-    assert f"  1. {top['Crop']}: {top['total_production']:,.2f} tonnes" in lines
+    clean = tables.clean_rows(spark, sample_folder).persist()
+    rows = insights_report(clean).orderBy("line_no").collect()
+    lines = {section: [r["line"].strip() for r in rows if r["section"] == section] for section in SECTIONS}
+    assert [own[0] for own in lines.values()] == [f"{n}. {title}" for n, title in SECTIONS.items()]
     overall = summaries.overall_productivity(clean).first()
-    assert f"  Standard Deviation: {overall['std_yield']:.2f}" in lines
-    assert f"  Mean Yield: {overall['avg_yield']:.2f} tonnes/hectare" in lines
-    sections = [l for l in lines if l.startswith("[")]
-    assert [s.split("]")[0] for s in sections] == ["[1", "[2", "[3", "[4", "[5", "[6", "[7", "[8", "[10"]
-    n_districts = clean.select(F.count_distinct("District")).first()[0]
-    assert f"Unique Districts: {n_districts}" in lines
+    crop = rankings.top_crops_by_production(clean).first()
+    state = rankings.top_states_by_area(clean).first()
+    pair = rankings.top_state_crop_pairs(clean).first()
+    season = summaries.season_performance(clean).first()
+    change = summaries.endpoint_yield_change(summaries.yearly_trend(clean)).first().asDict()
+    spare = [r["Crop"] for r in rankings.underused_crops(clean).collect()]
+    assert f"{clean.count():,} reports from" in lines[1][1]
+    assert f"1  {crop['Crop']}: {crop['total_production']:,.2f}" in lines[2]
+    assert f"1  {state['State']}: {state['total_area']:,.2f}" in lines[3]
+    assert lines[4][2].startswith(f"1  {season['Season']}: {season['avg_yield']:,.2f} | ")
+    assert any(isinstance(v, float) and f"{v:,.2f} %" in lines[5][3] for v in change.values())
+    assert lines[6][2].startswith("1  ") and len(lines[6]) == 12
+    assert f"1  {pair['Crop']}, {pair['State']}: {pair['avg_yield']:,.2f}" in lines[7]
+    assert f"{overall['avg_yield']:,.2f} tonnes per hectare on average, deviation {overall['std_yield']:,.2f}" in lines[8][1]
+    assert [line.split("  ", 1)[1].rsplit(":", 1)[0] for line in lines[9][2:]] == spare
+    clean.unpersist()
+
+
+def test_report_of_no_rows_has_headings_only(unit_reports):
+    rows = insights_report(clean_observations(unit_reports.where("false"))).collect()
+    assert len(rows) == 18

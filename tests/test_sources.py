@@ -73,3 +73,18 @@ def test_fallback_can_add_codes(spark, unit_reports, scratch):
     crops = {r["Crop"]: r["Crop_Index"] for r in coded.select("Crop", "Crop_Index").distinct().collect()}
     # The lighter cleaning keeps a row without a crop label; it has no code.
     assert crops == {"Cane": 0.0, "Maize": 1.0, "Melon": 2.0, "Palm": 3.0, "Rice": 4.0, "Wheat": 5.0, None: None}
+
+
+def test_csv_reports_keep_every_field_as_written(spark, scratch):
+    odd = ['a,b', 'say "x"', "two\nlines", "cr\r\nlf", "back\\slash\\", " padded ", "NA", "é"]
+    rows = [(text, "", None, "1999", "Rabi", "1", "2", "3") for text in odd]
+    fields = ["State", "District", "Crop", "Crop_Year", "Season", "Area", "Production", "Yield"]
+    reports = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in fields))
+    path = scratch + "/reports.csv"
+    reports.toDF(*[f" {f} " for f in fields]).write.csv(
+        path, header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    back = readers.read_reports(spark, path)
+    assert back.columns == fields
+    assert sorted(r["State"] for r in back.collect()) == sorted(odd)
+    assert back.where("District is not null or Crop is not null").count() == 0

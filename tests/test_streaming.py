@@ -65,15 +65,3 @@ def test_request_stream_answers_each_request_once(spark, scratch):
     batch = recommend.recommend_crops(spark.createDataFrame(wave_a + wave_b, REQUEST_SCHEMA), history)
     assert ordered(streamed.collect()) == ordered(batch.collect())
     assert streamed.where("request_id = 1").count() == 2
-
-
-def test_bounded_repeat_window_still_drops_near_repeats(spark, scratch):
-    landing = os.path.join(scratch, "landing")
-    os.makedirs(landing)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    _land(spark, _with_landing(UNIT_REPORTS, 1), landing, "a", 1_000)
-    _land(spark, _with_landing(UNIT_REPORTS[:3], 2), landing, "b", 2_000)
-    clean_reports_stream(spark, landing + "/*", out, ckpt, available_now=True, repeat_window="1 day").awaitTermination()
-    streamed = ordered(spark.read.parquet(out).collect())
-    batch_input = spark.createDataFrame(_with_landing(UNIT_REPORTS, 1), RAW_REPORT_SCHEMA)
-    assert streamed == ordered(cleaning.clean_observations(batch_input).collect())
