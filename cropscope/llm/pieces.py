@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from cropscope.llm.words import text_slices
 MARKER = "▁"
 #: Threads that encode one batch; match it to the cores a task may use.
 THREADS = 1
+#: Words whose pieces a tokenizer remembers, some 30 MB at most.
+REMEMBERED_WORDS = 1 << 18
 #: Piece kinds and model kinds as numbered in the file format.
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
 UNIGRAM, BPE = 1, 2
@@ -93,7 +96,12 @@ def build_tokenizer(data: bytes):
         ]
         merges.sort(key=lambda merge: merge[0])
         core = models.BPE(
-            ids, [merge[1:] for merge in merges], unk_token=pieces[unknown][0], fuse_unk=True, byte_fallback=fallback
+            ids,
+            [merge[1:] for merge in merges],
+            cache_capacity=REMEMBERED_WORDS,
+            unk_token=pieces[unknown][0],
+            fuse_unk=True,
+            byte_fallback=fallback,
         )
     else:
         core = models.Unigram([(text, score) for text, score, _ in pieces], unk_id=unknown, byte_fallback=fallback)
@@ -125,6 +133,26 @@ def parity(model_path: str, texts: list[str]) -> list[str]:
     return [text for text, mine, theirs in zip(texts, ours, original.encode(texts)) if mine != theirs]
 
 
+def piece_bytes(data: bytes) -> pa.Array:
+    """What each piece of the model file stands for in a text, as bytes."""
+    pieces = read_model(data)["pieces"]
+    return pa.array(
+        [bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(MARKER, " ").encode() for text, _, kind in pieces],
+        pa.binary(),
+    )
+
+
+def decode_ids(token_ids: pa.ListArray, pieces: pa.Array, add_prefix: bool) -> pa.Array:
+    """The UTF-8 bytes of texts given as piece ids, all texts of a slice at once.
+
+    Equals the tokenizer's own decoder on every valid sequence, at a fraction of its time.
+    """
+    texts = pc.binary_join(pa.ListArray.from_arrays(token_ids.offsets, pieces.take(token_ids.values)), b"")
+    if not add_prefix:
+        return texts
+    return pc.if_else(pc.starts_with(texts, b" "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every text as piece ids, and whether decoding gives the text back.
 
@@ -137,19 +165,21 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["RAYON_NUM_THREADS"], os.environ["TOKENIZERS_PARALLELISM"] = str(THREADS), "true"
-        tokenizer = build_tokenizer(shared.value)
+        tokenizer, pieces = build_tokenizer(shared.value), piece_bytes(shared.value)
+        add_prefix = read_model(shared.value)["add_prefix"]
         for batch in batches:
             for part in text_slices(batch, "text"):
-                texts = part.column("text").fill_null("").to_pylist()
-                ids = [e.ids if t else [] for t, e in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False))]
-                back = tokenizer.decode_batch(ids, skip_special_tokens=False)
+                column = part.column("text").cast(pa.large_string()).fill_null("")
+                texts = column.to_pylist()
+                encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                ids = pa.array([e.ids if t else [] for t, e in zip(texts, encoded)], pa.list_(pa.int32()))
                 yield pa.record_batch(
                     {
                         "id": part.column("id"),
-                        "n_chars": pa.array(map(len, texts), pa.int64()),
-                        "n_tokens": pa.array(map(len, ids), pa.int64()),
-                        "token_ids": pa.array(ids, pa.list_(pa.int32())),
-                        "round_trip": pa.array([a == b for a, b in zip(texts, back)], pa.bool_()),
+                        "n_chars": pc.utf8_length(column).cast(pa.int64()),
+                        "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+                        "token_ids": ids,
+                        "round_trip": pc.equal(decode_ids(ids, pieces, add_prefix), column.cast(pa.binary())),
                     }
                 )
 

@@ -6,11 +6,12 @@ import os
 import zipfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cropscope.llm import warc
 from cropscope.llm.chat import conversation_digests, escape, format_conversations, unescape
-from cropscope.llm.pieces import encode_pieces, parity
+from cropscope.llm.pieces import build_tokenizer, decode_ids, encode_pieces, parity, piece_bytes
 from cropscope.llm.topk import search, top_k
 
 
@@ -85,6 +86,11 @@ def test_pieces_equal_the_original_library(spark, sample_folder):
     rows = encode_pieces(odd_rows, path).orderBy("doc_id").collect()
     assert [r.round_trip for r in rows] == [True] * 7 + [False]
     assert rows[0].token_ids == [] and encode_pieces(docs, path).where("not round_trip").count() == 0
+    with open(path, "rb") as file:
+        data = file.read()
+    ids = [r.token_ids for r in rows]
+    decoded = decode_ids(pa.array(ids, pa.list_(pa.int32())), piece_bytes(data), add_prefix=True)
+    assert [t.decode() for t in decoded.to_pylist()] == build_tokenizer(data).decode_batch(ids, skip_special_tokens=False)
 
 
 def test_search_matches_brute_force():
