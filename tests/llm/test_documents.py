@@ -11,6 +11,7 @@ from cropscope.llm.markov import score_texts
 from cropscope.llm.merkle import edited_paragraphs, fingerprint, likeness
 from cropscope.llm.mixing import apportion, capped_shares, mix_sources
 from cropscope.llm.neardup import near_duplicates
+from cropscope.llm import quality
 from cropscope.llm.quality import judge_quality
 from cropscope.llm.toxicity import fit_toxicity, toxicity_score
 from pyspark.sql import functions as F
@@ -167,6 +168,17 @@ def test_quality_keeps_trusted_language_and_drops_noise(spark):
     assert kept[2000] and kept[2001] and kept[2002]
 
 
+def test_trusted_sample_has_every_language_and_passes_over_long_texts(spark, monkeypatch):
+    """Made-up texts: many English ones, few French ones, and English ones too long for the sample."""
+    monkeypatch.setattr(quality, "TRUSTED_TEXTS", 100)
+    monkeypatch.setattr(quality, "TRUSTED_WORDS", 1000)
+    rows = [(k, long_text(k, 2000 if k % 4 == 0 else 10), "en") for k in range(1000)]
+    rows += [(2000 + k, "un deux trois", "fr") for k in range(20)]
+    texts = spark.createDataFrame(rows, "id long, text string, lang string")
+    taken = Counter(len(r.text.split()) for r in quality.trusted_sample(texts, texts.select("id")).collect())
+    assert taken[2000] == 0 and 30 < taken[10] <= 100 and taken[3] >= 10
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert near_duplicates(none).collect() == [] and mix_sources(none).collect() == []
