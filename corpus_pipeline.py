@@ -16,7 +16,7 @@ from cropscope.llm.pieces import encode_pieces
 from cropscope.llm.quality import judge_quality
 from cropscope.llm.queries import piece_model, table
 from cropscope.llm.toxicity import fit_toxicity, toxicity_score
-from cropscope.session import scratch_path
+from cropscope.session import reliable_checkpoint, scratch_path
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -37,14 +37,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates, that with the smallest id."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """One document of every group of near-duplicates, that with the smallest id.
+
+    Of rows with the same id and text one is kept.
+    """
+    judged = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+    listed = reliable_checkpoint(judged.where("not kept or rows > 1"))
+    single, repeated = _without(docs, listed), listed.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Whole documents in the numbers that bring the sources to their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(copies.select("doc_id"), "doc_id").select(docs.columns)
+    """Whole documents in the numbers that bring the sources to their target weights.
+
+    Ids may be null or repeated, so rows are numbered, and stored so that the numbers stay.
+    """
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("stored_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    mixed = mix_sources(numbered, carried=["stored_row"]).where("copies > 0")
+    copies = mixed.select("stored_row", F.explode(F.sequence(F.lit(1), "copies"))).select("stored_row")
+    return numbered.join(copies, "stored_row").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -66,6 +66,7 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """How many words the mix takes from every document.
 
@@ -73,15 +74,15 @@ def mix_sources(
     ``share`` times all words; no source gives more than ``most`` times its words.  Returns
     per row of ``docs`` the id, source, size (words), source_size, target, taken (words,
     repeats counted) and copies (whole documents to take, for use of documents as they are;
-    0 for empty ones).  Null and empty texts have size 0.  Reruns take the same words.
+    0 for empty ones), then the columns ``carried`` along.  Null and empty texts have size 0.  Reruns take the same words.
 
     The number of sources is taken to be small enough to list, as the weights are.
     """
     place = F.xxhash64(F.lit(seed), F.col("id"), F.xxhash64("text"))
     sized = reliable_checkpoint(
         docs.select(
-            F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"), F.col(text_column).alias("text")
-        ).select("id", "source", word_count(F.col("text")).alias("size"), place.alias("place"))
+            F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"), F.col(text_column).alias("text"), *carried
+        ).select("id", "source", word_count(F.col("text")).alias("size"), place.alias("place"), *carried)
     )
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).toPandas()
     order = sorted(range(len(sources)), key=lambda k: (sources["source"][k] is None, (sources["source"][k] or "").encode()))
@@ -110,7 +111,8 @@ def mix_sources(
         dealt.groupBy("number", "shard").agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
         .groupBy("number").applyInPandas(quotas, "number long, shard long, words long, quota long")
     )
-    line = Window.partitionBy("number", "shard").orderBy("place", "id")
+    # By rows, so that equal documents stand one behind the other.
+    line = Window.partitionBy("number", "shard").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = dealt.withColumn("end", F.sum("size").over(line)).join(shards, ["number", "shard"])
     rounds, rest = F.expr("quota div greatest(words, 1)"), F.expr("quota % greatest(words, 1)")
     begin = F.pmod(F.xxhash64(F.lit(seed), "number", "shard"), F.greatest("words", F.lit(1)))
@@ -130,4 +132,5 @@ def mix_sources(
         "target",
         (F.col("rounds") * F.col("size") + overlap).cast("long").alias("taken"),
         F.when(F.col("size") > 0, F.col("rounds") + begins.cast("long")).otherwise(0).cast("int").alias("copies"),
+        *carried,
     )

@@ -16,3 +16,15 @@ def test_stages_keep_the_columns_and_shrink_the_corpus(spark, sample_folder):
 def test_run_ends_in_tokens(spark, sample_folder):
     result = corpus_pipeline.run(spark, sample_folder)
     assert {"doc_id", "token_ids"} <= set(result.columns) and result.where("not round_trip").count() == 0
+
+
+def test_null_and_repeated_ids_pass_through_once(spark):
+    """Made-up documents: two without an id, three equal rows, and one id with two texts."""
+    text = lambda k: " ".join(f"w{k}x{j}" for j in range(48))
+    rows = [(None, text(1)), (None, text(2)), (3, text(3)), (3, text(3)), (3, text(3)), (4, text(4)), (4, text(5))]
+    docs = spark.createDataFrame([(k, t, "en", "x") for k, t in rows], "doc_id long, text string, lang string, source string")
+    found = lambda table: sorted((r.text for r in table.collect()))
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found(single) == [text(k) for k in range(1, 6)]
+    mixed = found(corpus_pipeline.mix_to_weights(spark, docs, ""))
+    assert 10 <= len(mixed) <= 11 and {text(1), text(2)} <= set(mixed)
