@@ -2,13 +2,14 @@
 
 Hidden states settle into what the corpus mixes, such as its languages and registers.
 The commonest words have their own emission probabilities in every state.  All others
-share one symbol, behind which each has its share by corpus count, so the model's size
-is bounded while every word of the corpus keeps its exact count.
+fall into classes by their first bytes, which have such probabilities too; within its
+class each word has its share by corpus count.  So the model's size is bounded while
+every word of the corpus keeps its exact count.
 
 1. Words are counted over all training texts.
 2. Baum-Welch: tasks run forward-backward over their texts, expected counts are summed
-   across tasks, and the driver re-estimates the model.  A small sample shapes the states
-   first; then all training texts are used.
+   across tasks, and the driver re-estimates the model.  The states start from a small
+   sample; then rounds over all training texts follow until their likelihood settles.
 3. The scaled forward recursion gives the exact likelihood of every whole text; the counts
    of rare words join in by word.
 """
@@ -23,14 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropscope.llm.words import text_slices, word_hashes
+from cropscope.llm.words import text_slices, word_forms
 from cropscope.session import reliable_checkpoint
 
 STATES = 8
 #: Words with emission probabilities of their own: the commonest, ties by hash.
 OWN_WORDS = 1 << 16
-#: Texts that shape the states, and rounds over them; then rounds over all training texts.
-SAMPLE_TEXTS, SAMPLE_ROUNDS, FULL_ROUNDS = 2000, 12, 1
+#: Classes of all other words, by a hash of so many leading bytes.
+CLASSES, CLASS_BYTES = 1 << 12, 4
+#: Texts that the states start from, and rounds over them.
+SAMPLE_TEXTS, SAMPLE_ROUNDS = 2000, 12
+#: Rounds over all training texts end when one raises their log likelihood by no more than this part.
+LEAST_GAIN = 0.001
 #: Training runs over pieces of so many words; scoring never cuts a text.
 PIECE_WORDS = 64
 #: Count that every word has besides its real one, as in add-constant smoothing.
@@ -43,7 +48,7 @@ COUNTED_AT_ONCE = 1 << 21
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """Symbols are the own words in hash order, then one for all rare words, then the end."""
+    """Symbols are the own words in hash order, then the classes of rare words, then the end."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -51,45 +56,59 @@ class MarkovModel:
     moves: np.ndarray
     emissions: np.ndarray
 
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
+    def symbols(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The symbol of each word."""
+        rare = len(self.words) + classes
         if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
+            return rare
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, len(self.words))
+        return np.where(self.words[at] == hashes, at, rare)
+
+
+def _classed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and classes of all words in order, and where each text's words begin."""
+    (hashes, stems), offsets = word_forms(texts, (CLASS_BYTES,))
+    return hashes, (stems % np.uint64(CLASSES)).astype(np.int64), offsets
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, count) rows, counted within the task first."""
+    """(word, class, count) rows, counted within the task first."""
 
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        ranked = np.sort(np.concatenate(parts))
+    def counted(parts: list[np.ndarray], kinds: list[np.ndarray]) -> pa.RecordBatch:
+        hashes = np.concatenate(parts)
+        order = np.argsort(hashes)
+        ranked = hashes[order]
         begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
         return pa.record_batch(
-            {"word": ranked[begins].view(np.int64), "count": np.diff(np.append(begins, len(ranked)))}
+            {
+                "word": ranked[begins].view(np.int64),
+                "class": np.concatenate(kinds)[order[begins]],
+                "count": np.diff(np.append(begins, len(ranked))),
+            }
         )
 
-    parts: list[np.ndarray] = []
+    parts, kinds = [], []
     for batch in batches:
         for part in text_slices(batch, "text"):
-            hashes, _ = word_hashes(part.column("text"))
+            hashes, classes, _ = _classed_words(part.column("text"))
             if len(hashes):
                 parts.append(hashes)
+                kinds.append(classes.astype(np.int16))
             if sum(map(len, parts)) > COUNTED_AT_ONCE:
-                yield counted(parts)
-                parts = []
+                yield counted(parts, kinds)
+                parts, kinds = [], []
     if parts:
-        yield counted(parts)
+        yield counted(parts, kinds)
 
 
 def _sequences(model: MarkovModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols of all texts with an end after each, offsets per text, and the word hashes."""
-    hashes, offsets = word_hashes(texts)
+    hashes, classes, offsets = _classed_words(texts)
     ends = offsets[1:] + np.arange(len(texts))
-    symbols = np.full(len(hashes) + len(texts), len(model.words) + 1)
+    symbols = np.full(len(hashes) + len(texts), len(model.words) + CLASSES)
     inner = np.ones(len(symbols), bool)
     inner[ends] = False
-    symbols[inner] = model.symbols(hashes)
+    symbols[inner] = model.symbols(hashes, classes)
     return symbols, np.concatenate([[0], ends + 1]), hashes
 
 
@@ -112,7 +131,7 @@ def log_likelihoods(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray
 
 
 def expected_counts(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Forward-backward over pieces of the sequences: expected starts, moves and emissions."""
+    """Forward-backward over pieces of the sequences: expected starts, moves and emissions, and the log likelihood."""
     pieces = -(-np.diff(offsets) // PIECE_WORDS)
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     begins = np.repeat(offsets[:-1], pieces) + nth * PIECE_WORDS
@@ -150,42 +169,58 @@ def expected_counts(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray
         where.append(symbols[begins[:count] + step])
     weights, at = np.concatenate(found), np.concatenate(where)
     emitted = np.stack([np.bincount(at, weights[:, s], minlength=model.emissions.shape[1]) for s in range(STATES)])
-    return (found[-1][opening]).sum(axis=0), moves * model.moves, emitted
+    reached = sum(np.log(scale).sum() for scale in scales)
+    return (found[-1][opening]).sum(axis=0), moves * model.moves, emitted, reached
 
 
-def _round(texts: DataFrame, model: MarkovModel, usual: np.ndarray) -> MarkovModel:
-    """One Baum-Welch round over all rows of ``texts``."""
+def _round(texts: DataFrame, model: MarkovModel, usual: np.ndarray) -> tuple[MarkovModel, float]:
+    """One Baum-Welch round over all rows of ``texts``, and their log likelihood under the model before it."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
     size = len(usual)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, totals = shared.value, np.zeros((STATES, size + 1 + STATES))
+        known, totals, reached = shared.value, np.zeros((STATES, size + 1 + STATES)), 0.0
         for batch in batches:
             for part in text_slices(batch, "text"):
                 symbols, offsets, _ = _sequences(known, part.column("text"))
-                start, moves, emitted = expected_counts(known, symbols, offsets)
+                start, moves, emitted, gained = expected_counts(known, symbols, offsets)
+                reached += gained
                 totals += np.hstack([emitted, start[:, None], moves])
         rows = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch({"at": rows, **{f"s{k}": totals[k, rows].astype(np.float32) for k in range(STATES)}})
+        likelihoods = np.zeros(len(rows))
+        likelihoods[:1] = reached
+        columns = {f"s{k}": totals[k, rows].astype(np.float32) for k in range(STATES)}
+        yield pa.record_batch({"at": rows, "reached": likelihoods, **columns})
 
     columns = [f"s{k}" for k in range(STATES)]
     summed = (
         texts.select("text")
-        .mapInArrow(expect, "at long, " + ", ".join(f"{c} float" for c in columns))
+        .mapInArrow(expect, "at long, reached double, " + ", ".join(f"{c} float" for c in columns))
         .groupBy("at")
-        .agg(*[F.sum(c).alias(c) for c in columns])
+        .agg(*[F.sum(c).alias(c) for c in ["reached", *columns]])
         .toArrow()
     )
     shared.destroy()
     totals = np.zeros((STATES, size + 1 + STATES))
     totals[:, np.asarray(summed["at"])] = np.stack([np.asarray(summed[c]) for c in columns])
     emitted, start, moves = totals[:, :size] + PRIOR_WORDS * usual, totals[:, size] + 1, totals[:, size + 1 :] + 1
-    return replace(
+    better = replace(
         model,
         start=start / start.sum(),
         moves=moves / moves.sum(axis=1, keepdims=True),
         emissions=emitted / emitted.sum(axis=1, keepdims=True),
     )
+    return better, float(np.asarray(summed["reached"]).sum())
+
+
+def _settled(texts: DataFrame, model: MarkovModel, usual: np.ndarray) -> MarkovModel:
+    """Baum-Welch rounds over all rows of ``texts`` until their likelihood settles."""
+    model, before = _round(texts, model, usual)
+    while True:
+        model, reached = _round(texts, model, usual)
+        if reached - before <= LEAST_GAIN * abs(before):
+            return model
+        before = reached
 
 
 def score_texts(
@@ -201,7 +236,7 @@ def score_texts(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.expr(training).alias("teaches"))
     lessons = texts.where("teaches")
     counts = reliable_checkpoint(
-        lessons.select("text").mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+        lessons.select("text").mapInArrow(_count_words, "word long, class short, count long").groupBy("word", "class").agg(F.sum("count").alias("count"))
     )
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = lessons.count()
@@ -211,7 +246,15 @@ def score_texts(
     hashes = np.asarray(common["word"]).view(np.uint64)
     order = np.argsort(hashes)
     own, own_counts = hashes[order], np.asarray(common["count"])[order].astype(np.float64)
-    usual = np.concatenate([own_counts, [words - own_counts.sum(), ends]]) + EXTRA
+    # Per class, the count and the number of its rare words.
+    held = counts.groupBy("class").agg(F.sum("count").alias("count"), F.count("*").alias("words")).toArrow()
+    rare_count, rare_kinds = np.zeros(CLASSES), np.zeros(CLASSES)
+    rare_count[np.asarray(held["class"])], rare_kinds[np.asarray(held["class"])] = held["count"], held["words"]
+    own_classes = np.asarray(common["class"])
+    rare_count -= np.bincount(own_classes, np.asarray(common["count"]), minlength=CLASSES)
+    rare_kinds -= np.bincount(own_classes, minlength=CLASSES)
+    # The classes share one extra, so that empty ones do not outweigh a small corpus.
+    usual = np.concatenate([own_counts + EXTRA, rare_count + EXTRA / CLASSES, [ends + EXTRA]])
     usual /= usual.sum()
     random = np.random.default_rng(0)
     emissions = usual * random.uniform(0.5, 1.5, (STATES, len(usual)))
@@ -222,31 +265,29 @@ def score_texts(
     chosen = lessons.select("id", F.xxhash64("id").alias("place")).orderBy("place", "id").limit(SAMPLE_TEXTS)
     sample = reliable_checkpoint(lessons.join(F.broadcast(chosen), "id").select("text"))
     for _ in range(SAMPLE_ROUNDS):
-        model = _round(sample, model, usual)
-    for _ in range(FULL_ROUNDS):
-        model = _round(lessons, model, usual)
+        model, _ = _round(sample, model, usual)
+    model = _settled(lessons, model, usual)
 
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    # What a rare word has of the rare words' symbol: its count and the extra, over all of them and one unseen.
-    rare_total = words - own_counts.sum() + EXTRA * (distinct - len(own) + 1)
+    # What a rare word has of its class: its count and the extra, over those of all its rare words and one unseen.
+    class_logs = np.concatenate([np.zeros(len(own)), np.log10(rare_count + EXTRA * (rare_kinds + 1)), [0.0]])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        logs = np.append(np.log10(np.append(known.counts, 1) + EXTRA), np.log10(ends + EXTRA))
-        logs[len(known.words)] = 0
+        logs = np.concatenate([np.log10(known.counts + EXTRA), np.zeros(CLASSES), [np.log10(ends + EXTRA)]])
         for batch in batches:
             for part in text_slices(batch, "text"):
                 symbols, offsets, hashes = _sequences(known, part.column("text"))
-                rare = symbols[np.flatnonzero(symbols <= len(known.words))] == len(known.words)
+                rare = symbols[symbols < len(known.words) + CLASSES] >= len(known.words)
                 word_offsets = offsets - np.arange(len(offsets))
-                own_part = np.concatenate([[0.0], np.cumsum(logs[symbols])])[offsets]
+                own_part, class_part = (np.concatenate([[0.0], np.cumsum(part[symbols])])[offsets] for part in (logs, class_logs))
                 rare_before = np.concatenate([[0], np.cumsum(rare)])[word_offsets]
                 yield pa.record_batch(
                     {
                         "id": part.column("id"),
                         "row": part.column("row"),
                         "n_tokens": np.diff(offsets),
-                        "forward": log_likelihoods(known, symbols, offsets),
+                        "forward": log_likelihoods(known, symbols, offsets) - np.diff(class_part),
                         "own_part": np.diff(own_part),
                         "rare": pa.ListArray.from_arrays(
                             pa.array(rare_before, pa.int32()), pa.array(hashes[rare].view(np.int64))
@@ -276,5 +317,5 @@ def score_texts(
         (F.col("n_tokens") - rare_words + F.coalesce("rare_known", F.lit(0)) - unknown_end).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("own_part") + rare_part - F.col("n_tokens") * base_total).alias("base_score"),
-        (F.col("forward") + rare_part - rare_words * float(np.log10(rare_total))).alias("score"),
+        (F.col("forward") + rare_part).alias("score"),
     )

@@ -11,7 +11,7 @@ from cropscope.llm.markov import score_texts
 from cropscope.llm.merkle import edited_paragraphs, fingerprint, likeness
 from cropscope.llm.mixing import apportion, capped_shares, mix_sources
 from cropscope.llm.neardup import near_duplicates
-from cropscope.llm import quality
+from cropscope.llm import markov, quality
 from cropscope.llm.quality import judge_quality
 from cropscope.llm.toxicity import fit_toxicity, toxicity_score
 from pyspark.sql import functions as F
@@ -119,6 +119,19 @@ def test_likelihoods_of_all_short_texts_sum_below_one(spark):
     assert 0.3 < sum(10**row.score for row in scores) < 1
 
 
+def test_rare_words_tell_registers_apart(spark, monkeypatch):
+    """Made-up texts in two registers, whose words are all too rare for probabilities of their own."""
+    monkeypatch.setattr(markov, "OWN_WORDS", 0)
+    monkeypatch.setattr(markov, "PRIOR_WORDS", 10.0)
+    word = lambda register, k: f"{register}{k % 5}{k % 5}{k % 5}{k}"
+    rows = [(k, " ".join(word("ab"[k % 2], k * 7 + j * 3) for j in range(40))) for k in range(200)]
+    one = " ".join(word("a", j) for j in range(100, 140))
+    both = " ".join(word("ab"[j % 2], j) for j in range(100, 140))
+    docs = spark.createDataFrame([*rows, (1000, one), (1001, both)], "doc_id long, text string")
+    gain = {r.doc_id: r.score - r.base_score for r in score_texts(docs, "doc_id < 1000").where("doc_id >= 1000").collect()}
+    assert gain[1000] > gain[1001] + 5
+
+
 def test_fingerprints_show_equality_and_edits(spark):
     texts = ["One. Two.\nThree.", "One. Two.\nThree.", "One. Two.\nFour.", None, "", "x" * 1000, "\n\n"]
     rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string")
