@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropscope.llm.byte_bpe import decode_bytes, encode_bytes
 from cropscope.llm.markov import score_texts
 from cropscope.llm.mixing import mix_sources
 from cropscope.llm.neardup import near_duplicates
@@ -21,6 +22,8 @@ from cropscope.sources.readers import table_path
 
 #: Piece model within the folder that the environment variable TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Ranks of the byte-level vocabulary within the same folder.
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +84,12 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     return mix_sources(table(spark, folder, "documents"))
+
+
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    decoded = decode_bytes(encode_bytes(table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
