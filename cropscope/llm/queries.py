@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropscope.llm.alignment import link_statistics
 from cropscope.llm.byte_bpe import decode_bytes, encode_bytes
 from cropscope.llm.markov import score_texts
 from cropscope.llm.mixing import mix_sources
@@ -24,6 +25,8 @@ from cropscope.sources.readers import table_path
 PIECE_MODEL = "piece_bpe_32k.model"
 #: Ranks of the byte-level vocabulary within the same folder.
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+#: The same vocabulary as a tokenizer file.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +96,9 @@ def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens and the pieces of every document cover each other."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    return link_statistics(table(spark, folder, "documents"), tokenizer, piece_model())
