@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cropscope.llm.alignment import link_statistics
 from cropscope.llm.byte_bpe import decode_bytes, encode_bytes
+from cropscope.llm.collocations import collocations
 from cropscope.llm.markov import score_texts
 from cropscope.llm.mixing import mix_sources
 from cropscope.llm.neardup import near_duplicates
@@ -102,3 +103,8 @@ def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the byte-level tokens and the pieces of every document cover each other."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
     return link_statistics(table(spark, folder, "documents"), tokenizer, piece_model())
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases of two or three words that keep together most."""
+    return collocations(table(spark, folder, "documents"))
