@@ -27,7 +27,7 @@ from cropscope.session import scratch_path
 #: Most token pairs whose counts every task holds; the counts of all others are joined.
 KNOWN_PAIRS = 1_000_000
 #: A task adds up the counts of about so many token pairs before it hands them on.
-HELD_PAIRS = 1 << 21
+HELD_PAIRS = 1 << 19
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,9 @@ from cropscope.session import scratch_path
 #: through to be counted, which costs time but changes no result.
 FILTER_BITS = 1 << 27
 #: Words handled at once.
-SLICE_WORDS = 1 << 20
+SLICE_WORDS = 1 << 17
+#: A task remembers so many words that it has spelled.
+KEPT_WORDS = 1 << 20
 #: Candidates of a language are first ranked in so many parts.
 RANK_PARTS = 64
 
@@ -162,7 +164,7 @@ def spelled_words(docs: DataFrame, words: DataFrame) -> DataFrame:
                 new, first = new[keep], first[keep]
                 if not len(new):
                     continue
-                told = np.concatenate([told if len(told) < SLICE_WORDS else told[:0], new])
+                told = np.concatenate([told if len(told) < KEPT_WORDS else told[:0], new])
                 text = np.searchsorted(begins, first, "right") - 1
                 split: dict[int, list[str]] = {}
                 for k in text.tolist():
