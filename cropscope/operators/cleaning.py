@@ -155,3 +155,13 @@ def light_clean(reports: DataFrame, calendar: Mapping[str, int] | DataFrame = DE
         F.col("Area").isNotNull() & F.col("Production").isNotNull() & (F.col("Yield") > 0)
     )
     return with_month(kept, calendar)
+
+
+def received_observations(reports: DataFrame, limit: float = YIELD_LIMIT) -> DataFrame:
+    """The clean rows with ``received_at``: when the first raw row that each stands for came in."""
+    plausible = reports.where(plausible_raw_condition(limit))
+    first = plausible.groupBy(*OBSERVATION_FIELDS).agg(F.min("received_at").alias("received_at"))
+    typed = typed_columns()
+    return first.select(
+        *[trim_spaces(c).alias(c) if c in LABELS else typed[c].alias(c) for c in OBSERVATION_FIELDS], "received_at"
+    )
