@@ -17,6 +17,7 @@ from cropscope.functions.labels import trim_spaces
 from cropscope.operators import recommend
 from cropscope.operators.cleaning import YIELD_LIMIT, plausible_raw_condition, typed_columns
 from cropscope.schema import LABELS, OBSERVATION_FIELDS, RAW_REPORT_SCHEMA, REQUEST_SCHEMA
+from cropscope.streaming.spells import changed_spells
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -157,3 +158,27 @@ def recommend_requests_stream(
         .option("path", output)
     )
     return _start(writer, available_now, processing_time)
+
+
+def request_spells_stream(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keeps track of spells of demand as requests land; ``read_spells`` reads them from ``output``."""
+    _use_rocksdb(spark)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
+
+    writer = (
+        changed_spells(_landing(spark, landing, REQUEST_SCHEMA, files_per_batch))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+    )
+    return _start(writer, available_now, processing_time)

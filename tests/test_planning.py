@@ -105,3 +105,23 @@ def test_spellings_of_one_label_share_the_commonest(spark):
     found = repairs.label_spelling_variants(clean).collect()
     assert {r["label"] for r in found} == {"Sea & Sand", "SEA AND  SAND", "Sea&Sand "}
     assert {(r["column_name"], r["common_label"]) for r in found} == {("State", "Sea & Sand")}
+
+
+def test_boosted_model_beats_historical_means_where_something_else_matters(spark, scratch):
+    from cropscope.operators import boosting
+
+    # Made-up yields: a mean per crop, and half as much again on large plots.
+    rows = [
+        (float(k % 3), 0.0, float(k % 7), 0.0, float(k % 50 + 1), 2000 + k % 10, 7, (1 + k % 3) * (1.5 if k % 50 > 25 else 1.0))
+        for k in range(4_000)
+    ]
+    names = ["State_Index", "District_Index", "Crop_Index", "Season_Index", "Area", "Crop_Year", "Month", "Yield"]
+    table = spark.createDataFrame(rows, names)
+    path = f"{scratch}/model"
+    errors = boosting.backtest_boosted(table, path).collect()
+    assert [r.Crop_Year for r in sorted(errors)] == [2008, 2009]
+    assert all(r.boosted_mae <= r.boosted_rmse < 0.5 * r.history_rmse for r in errors)
+    unseen = spark.createDataFrame([(99.0, 1.0, 99.0, 5.0, 3.0, 2011, 1, None)], table.schema)
+    assert boosting.load_boosted(spark, path).predict(unseen).first().prediction > 0
+    few = boosting.fit_boosted(table.limit(1), f"{scratch}/few").predict(unseen).first()
+    assert few.prediction == table.limit(1).first().Yield

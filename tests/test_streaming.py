@@ -65,3 +65,33 @@ def test_request_stream_answers_each_request_once(spark, scratch):
     batch = recommend.recommend_crops(spark.createDataFrame(wave_a + wave_b, REQUEST_SCHEMA), history)
     assert ordered(streamed.collect()) == ordered(batch.collect())
     assert streamed.where("request_id = 1").count() == 2
+
+
+def test_spells_survive_restarts_and_count_late_requests(spark, scratch):
+    from cropscope.schema import REQUEST_SCHEMA
+    from cropscope.streaming import late_requests, read_spells, request_spells_stream
+
+    start = dt.datetime(2023, 1, 1)
+    at = lambda hours: start + dt.timedelta(hours=hours)
+    # Made-up requests: copies across waves, a gap of exactly a day, one that is slightly out of order, one far too late.
+    waves = [
+        [(1, at(0), "North", 7, 10.0), (2, at(20), "North", 7, None), (3, at(1), "South", 7, None), (4, at(5), None, 7, 1.0)],
+        [(2, at(20), "North", 7, None), (5, at(44), "North", 7, 5.0), (6, at(67.9), "North", 7, 1.0), (7, at(67.5), "North", 7, 1.0)],
+        [(8, at(2), "South", 7, 1.0), (9, at(200), "South", 7, None), (10, at(200), " South", 7, 2.0)],
+    ]
+    landing, out, checkpoint = (os.path.join(scratch, name) for name in ("requests", "spells", "checkpoint"))
+    os.makedirs(landing)
+    late = 0
+    for k, rows in enumerate(waves):
+        path = os.path.join(landing, str(k))
+        spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1).write.parquet(path)
+        query = request_spells_stream(spark, landing + "/*", out, checkpoint, available_now=True)
+        query.awaitTermination()
+        late += late_requests(query)
+    utc = lambda hours: at(hours)
+    found = {(r.state, r.first_at, r.last_at, r.n_requests, r.total_area) for r in read_spells(spark, out).collect()}
+    assert found == {
+        ("North", utc(0), utc(20), 2, 10.0), ("North", utc(44), utc(67.9), 3, 7.0),
+        ("South", utc(1), utc(1), 1, None), ("South", utc(200), utc(200), 1, None), (" South", utc(200), utc(200), 1, 2.0),
+    }
+    assert late == 1
