@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
 
     rep = sub.add_parser("report", help="render the insights report")
     rep.add_argument("--prepared", required=True)
+    rep.add_argument("--raw", help="raw reports to start from when no prepared table exists")
     rep.add_argument("--out", required=True)
 
     train = sub.add_parser("train", help="fit and store the yield model")
@@ -72,7 +73,8 @@ def main(argv: list[str] | None = None) -> None:
             spark, read_reports(spark, args.raw), args.out, _calendar(spark, args.calendar), args.single_csv
         )
     elif args.job == "report":
-        jobs.report_job(spark.read.parquet(args.prepared), args.out)
+        rows = jobs.load_or_prepare(spark, args.prepared, args.raw) if args.raw else spark.read.parquet(args.prepared)
+        jobs.report_job(rows, args.out)
     elif args.job == "train":
         jobs.train_from_storage(spark, args.prepared, args.raw, args.out, _calendar(spark, args.calendar))
     elif args.job == "recommend":

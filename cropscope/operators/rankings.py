@@ -100,7 +100,8 @@ def underused_crops(clean: DataFrame, k: int = 5) -> DataFrame:
     total area first.  The global mean is a scalar subquery, so the whole
     ranking stays one lazy plan.
     """
-    per_crop = clean.groupBy("Crop").agg(F.avg("Yield").alias("avg_yield"), F.sum("Area").alias("total_area"))
+    named = clean.where(F.col("Crop").isNotNull())
+    per_crop = named.groupBy("Crop").agg(F.avg("Yield").alias("avg_yield"), F.sum("Area").alias("total_area"))
     global_avg = clean.agg(F.avg("Yield")).scalar()
     above = per_crop.where(F.col("avg_yield") > global_avg)
     order = [F.col("total_area").asc(), F.col("Crop").asc()]

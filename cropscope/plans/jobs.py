@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cropscope.functions.calendar import DEFAULT_CALENDAR
 from cropscope.operators import cleaning, evaluation, features, model, profiling, recommend
+from cropscope.operators.figures import report_figures
 from cropscope.operators.report import insights_report
 from cropscope.schema import LABELS
 from cropscope.session import reliable_checkpoint
@@ -25,7 +26,7 @@ from cropscope.sources import sinks
 from cropscope.sources.readers import read_reports, read_requests
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     condition = err.getCondition() if hasattr(err, "getCondition") else err.getErrorClass()
     return condition == "PATH_NOT_FOUND"
 
@@ -47,7 +48,7 @@ def load_or_prepare(
     try:
         loaded = spark.read.parquet(prepared_path)
     except AnalysisException as err:
-        if not _is_missing_path(err):
+        if not is_missing_path(err):
             raise
         loaded = cleaning.light_clean(read_reports(spark, raw_path), calendar)
     return features.ensure_encoded(loaded) if encode else loaded
@@ -67,7 +68,7 @@ def stored_or_history(
     try:
         return spark.read.parquet(prepared_path)
     except AnalysisException as err:
-        if not _is_missing_path(err):
+        if not is_missing_path(err):
             raise
     clean = cleaning.clean_observations(read_reports(spark, raw_path))
     return features.season_month(clean, calendar)
@@ -187,6 +188,17 @@ def report_job(prepared: DataFrame, out_dir: str) -> DataFrame:
     return lines
 
 
+def figures_job(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Every figure of the insights report as a table ``figures``, and as text lines under ``report``."""
+    out = out_dir.rstrip("/")
+    sinks.write_parquet(report_figures(reliable_checkpoint(rows)), f"{out}/figures")
+    figures = rows.sparkSession.read.parquet(f"{out}/figures")
+    name = F.concat_ws(" ", F.concat("rank", F.lit(".")), "label", F.concat("measure", F.lit(":")))
+    line = F.concat_ws(" ", F.concat("list", F.lit(",")), name, F.coalesce(F.format_number("value", 2), F.lit("-")))
+    sinks.write_text(figures.orderBy("list", "rank", "measure").select(line.alias("line")), f"{out}/report")
+    return figures
+
+
 def recommend_job(
     spark: SparkSession,
     requests_path: str,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropscope.operators import recommend
+from cropscope.operators.revenue import recommend_by_revenue as rank_by_revenue
 from cropscope.plans import tables
-from cropscope.session import reliable_checkpoint
+from cropscope.session import reliable_checkpoint, scratch_path
+from cropscope.sources import sinks
 from cropscope.plans.sql_fragments import CLEAN_CTE, HISTORY_CTE
 
 
@@ -120,3 +122,36 @@ def recommend_crops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECOMMEND_CROPS_SQL = f"WITH {_SCOPE_CTE} SELECT * FROM answers"
+
+
+def recommend_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each request's five crops with the highest revenue per hectare, and returns them."""
+    out = scratch_path(spark, "revenue")
+    answers = rank_by_revenue(tables.requests(spark, folder), tables.history(spark, folder), tables.prices(spark, folder))
+    sinks.write_parquet(answers, out)
+    return spark.read.parquet(out)
+
+
+RECOMMEND_BY_REVENUE_SQL = f"""WITH {_SCOPE_CTE},
+quotes AS (SELECT * FROM crop_prices WHERE price_per_tonne > 0 AND isfinite(price_per_tonne)),
+local AS (
+  SELECT state, crop, year, avg(price_per_tonne) AS price FROM quotes GROUP BY state, crop, year
+  QUALIFY year = max(year) OVER (PARTITION BY state, crop)
+),
+anywhere AS (
+  SELECT crop, year, avg(price_per_tonne) AS price FROM quotes GROUP BY crop, year QUALIFY year = max(year) OVER (PARTITION BY crop)
+),
+priced AS (
+  SELECT r.request_id, r.tier, r.area, s.Crop, s.avg_yield, coalesce(l.year, a.year) AS price_year, coalesce(l.price, a.price) AS price
+  FROM scoped r JOIN scopes s ON s.tier = r.tier
+   AND s.State IS NOT DISTINCT FROM (CASE WHEN r.tier IN (1, 2) THEN r.state END)
+   AND s.Month IS NOT DISTINCT FROM (CASE WHEN r.tier IN (1, 3) THEN r.month END)
+  JOIN anywhere a ON a.crop = s.Crop LEFT JOIN local l ON l.crop = s.Crop AND l.state = r.state
+),
+ranked AS (
+  SELECT *, avg_yield * price AS revenue_per_ha,
+    row_number() OVER (PARTITION BY request_id ORDER BY avg_yield * price DESC, Crop)::INTEGER AS rank
+  FROM priced
+)
+SELECT request_id, tier, rank, Crop, avg_yield, price_year, price, revenue_per_ha, revenue_per_ha * area AS expected_revenue
+FROM ranked WHERE rank <= 5"""

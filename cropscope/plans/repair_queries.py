@@ -52,3 +52,8 @@ SELECT a.column_name, a.label, a.n_rows,
         ORDER BY b.n_rows DESC, b.label LIMIT 1) AS common_label
 FROM folded a
 WHERE EXISTS (SELECT 1 FROM folded b WHERE b.column_name = a.column_name AND b.form = a.form AND b.label <> a.label)"""
+
+
+def misspelled_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels that are at most two characters away from another label of their column."""
+    return repairs.misspelled_labels(tables.clean_rows(spark, folder))

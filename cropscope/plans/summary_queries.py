@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropscope.operators import profiling, summaries
+from cropscope.operators import breaks, profiling, summaries
 from cropscope.plans import tables
 from cropscope.plans.sql_fragments import CLEAN_CTE, trend_measures_sql
 from cropscope.schema import PREPARED_COLUMNS
@@ -268,3 +268,25 @@ CROP_DIVERSITY_BY_YEAR_SQL = f"""WITH {CLEAN_CTE},
 crops AS (SELECT State, Crop_Year, Crop, sum(Area) AS area FROM clean WHERE Crop_Year IS NOT NULL GROUP BY ALL),
 shares AS (SELECT *, area / sum(area) OVER (PARTITION BY State, Crop_Year) AS share FROM crops)
 SELECT State, Crop_Year, count(*) AS n_crops, abs(sum(share * ln(share))) AS area_entropy FROM shares GROUP BY ALL"""
+
+
+def yield_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The year in which each crop's yield level shifted."""
+    return breaks.yield_breaks(tables.settled_rows(spark, folder))
+
+
+YIELD_BREAKS_SQL = f"""WITH {CLEAN_CTE},
+dated AS (SELECT Crop, Crop_Year, Yield FROM clean WHERE Crop_Year IS NOT NULL),
+splits AS (
+  SELECT y.Crop, y.Crop_Year AS break_year, avg(d.Yield) FILTER (d.Crop_Year < y.Crop_Year) AS yield_before,
+    avg(d.Yield) FILTER (d.Crop_Year >= y.Crop_Year) AS yield_after,
+    var_pop(d.Yield) FILTER (d.Crop_Year < y.Crop_Year) * count(*) FILTER (d.Crop_Year < y.Crop_Year)
+      + var_pop(d.Yield) FILTER (d.Crop_Year >= y.Crop_Year) * count(*) FILTER (d.Crop_Year >= y.Crop_Year) AS apart,
+    var_pop(d.Yield) * count(*) AS whole, min(d.Yield) < max(d.Yield) AS varies
+  FROM (SELECT DISTINCT Crop, Crop_Year FROM dated) y JOIN dated d USING (Crop) GROUP BY y.Crop, y.Crop_Year
+),
+explained AS (SELECT *, 1 - apart / whole AS explained FROM splits WHERE varies AND yield_before IS NOT NULL),
+ranked AS (SELECT *, max(explained) OVER (PARTITION BY Crop) AS best FROM explained)
+SELECT Crop, min(break_year) AS break_year, arg_min(yield_before, break_year) AS yield_before,
+  arg_min(yield_after, break_year) AS yield_after, arg_min(explained, break_year) AS explained
+FROM ranked WHERE explained > best - 1e-9 GROUP BY Crop"""

@@ -12,6 +12,7 @@ from cropscope.sources.readers import read_calendar, read_reports, read_requests
 REPORTS = "crop_reports"
 REQUESTS = "crop_requests"
 CALENDAR = "season_months"
+PRICES = "crop_prices"
 
 
 def reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +30,11 @@ def calendar(spark: SparkSession, folder: str) -> DataFrame:
     return read_calendar(spark, table_path(folder, CALENDAR))
 
 
+def prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Market price quotes of the folder."""
+    return spark.read.parquet(table_path(folder, PRICES))
+
+
 def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Clean observation rows of the folder's reports."""
     return clean_observations(reports(spark, folder))
