@@ -10,7 +10,7 @@ are walked one by one; they give the next shift.
 from __future__ import annotations
 
 import hashlib
-import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +26,8 @@ from cropscope.session import scratch_path
 
 #: Most token pairs whose counts every task holds; the counts of all others are joined.
 KNOWN_PAIRS = 1_000_000
+#: Parts of texts whose tokens a task remembers.
+KEPT_PARTS = 1 << 17
 #: A task adds up the counts of about so many token pairs before it hands them on.
 HELD_PAIRS = 1 << 19
 
@@ -79,11 +81,11 @@ def _spelled_bytes() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
 
 
-def _byte_tokens(tokenizer: dict) -> list[bytes]:
-    """The bytes of each token of a byte-level tokenizer file."""
-    spelled = _spelled_bytes()
-    tokens = {i: bytes(spelled[c] for c in token) for token, i in tokenizer["model"]["vocab"].items()}
-    tokens |= {added["id"]: added["content"].encode() for added in tokenizer["added_tokens"]}
+def _byte_tokens(tokenizer) -> list[bytes]:
+    """The bytes of each token of a byte-level tokenizer."""
+    spelled, added = _spelled_bytes(), tokenizer.get_added_tokens_decoder()
+    tokens = {i: bytes(spelled[c] for c in token) for token, i in tokenizer.get_vocab(False).items() if i not in added}
+    tokens |= {i: token.content.encode() for i, token in added.items()}
     return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
@@ -102,22 +104,18 @@ class TokenGroups:
         """How many of the things that end at ``stops``, given per group, each text has."""
         return np.diff(np.concatenate([[0], stops])[self.texts], prepend=0)
 
-    def links(self, b_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct token pairs per text: the text's index, a * b_size + b, and how often it occurs."""
+    def links(self, b_size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every link as a * b_size + b, and where each text's links end."""
         sizes = self.a_sizes * self.b_sizes
+        stops = np.cumsum(sizes)
         group = np.repeat(np.arange(len(sizes)), sizes)
-        within = np.arange(len(group)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        within = np.arange(len(group)) - np.repeat(stops - sizes, sizes)
         a = (self.a_stops - self.a_sizes)[group] + within // self.b_sizes[group]
         b = (self.b_stops - self.b_sizes)[group] + within % self.b_sizes[group]
-        span = (int(self.a_ids.max(initial=0)) + 1) * b_size
-        text = np.searchsorted(self.texts, group, "right")
-        keys = np.sort(text * span + self.a_ids[a].astype(np.int64) * b_size + self.b_ids[b])
-        starts = np.flatnonzero(np.diff(keys, prepend=-1))
-        keys, times = keys[starts], np.diff(starts, append=len(keys))
-        return keys // span, keys % span, times
+        return self.a_ids[a].astype(np.int64) * b_size + self.b_ids[b], np.concatenate([[0], stops])[self.texts]
 
-    def digests(self, spelled: pa.Array, ids: int) -> list[str]:
-        """SHA-256 of each text's groups written as ``a1,a2|b1;a3|b2,b3``; empty without tokens.
+    def written(self, spelled: pa.Array, ids: int) -> tuple[bytes, np.ndarray]:
+        """Each text's groups written as ``a1,a2|b1;a3|b2,b3;``, and where each text ends.
 
         ``spelled`` holds all ids followed by a comma, then all by a bar, then all by a semicolon.
         """
@@ -128,10 +126,8 @@ class TokenGroups:
         order[np.arange(len(a_marked)) + np.repeat(self.b_stops - self.b_sizes, self.a_sizes)] = a_marked
         order[np.arange(len(b_marked)) + np.repeat(self.a_stops, self.b_sizes)] = b_marked
         written = spelled.take(pa.array(order))
-        offsets = np.frombuffer(written.buffers()[1], np.int64)
-        ends = offsets[np.concatenate([[0], self.a_stops + self.b_stops])[np.concatenate([[0], self.texts])]]
-        data = memoryview(written.buffers()[2] or b"")
-        return [hashlib.sha256(data[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(ends, ends[1:])]
+        ends = np.frombuffer(written.buffers()[1], np.int64)
+        return (written.buffers()[2] or pa.py_buffer(b"")).to_pybytes(), ends[np.concatenate([[0], self.a_stops + self.b_stops])[self.texts]]
 
 
 class Aligner:
@@ -147,20 +143,41 @@ class Aligner:
         a = Tokenizer.from_str(byte_tokenizer.decode())
         a.encode_special_tokens = True  # their strings within a text are plain text
         b = SentencePieceProcessor(model_proto=piece_model)
-        a_tokens, b_tokens = _byte_tokens(json.loads(byte_tokenizer)), piece_bytes(piece_model).to_pylist()
+        a_tokens, b_tokens = _byte_tokens(a), piece_bytes(piece_model).to_pylist()
         self.a_lengths = np.array([len(token) for token in a_tokens])
         self.b_lengths = np.array([len(token) for token in b_tokens])
         self.b_size = len(b_tokens)
+        ids = max(len(a_tokens), len(b_tokens))
+        spelled = pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(ids)], pa.large_binary())
 
-        def encode(new: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        def encode(new: list[str]) -> list[tuple[bytes, bytes] | None]:
             """Both tokenizers' ids of each part, or None where they don't give its bytes back."""
             a_found = a.encode_batch_fast([" " + part for part in new], add_special_tokens=False)
+            found = []
             for part, a_part, b_ids in zip(new, a_found, b.encode(new, num_threads=1)):
                 wanted, a_ids = b" " + part.encode(), a_part.ids
                 exact = b"".join([a_tokens[i] for i in a_ids]) == wanted == b"".join([b_tokens[i] for i in b_ids])
-                yield (np.array(a_ids, np.int32).tobytes(), np.array(b_ids, np.int32).tobytes()) if exact else None
-
-        self.known = Remembered(encode)
+                found.append((array("i", a_ids).tobytes(), array("i", b_ids).tobytes()) if exact else None)
+            return found
+
+        def link(new: list[str]) -> list[tuple[bytes, bytes, bytes] | None]:
+            """Each part's written groups, its links, and its numbers of tokens and groups."""
+            made = encode(new)
+            groups = self.align([ids for ids in made if ids])
+            links, link_ends = groups.links(self.b_size)
+            written, written_ends = groups.written(spelled, ids)
+            counts = np.column_stack([groups.per_text(groups.a_stops), groups.per_text(groups.b_stops), np.diff(groups.texts, prepend=0)])
+            at = iter(zip([0, *written_ends.tolist()], written_ends.tolist(), [0, *link_ends.tolist()], link_ends.tolist(), counts.astype(np.int32)))
+            return [_slices(written, links, *next(at)) if ids else None for ids in made]
+
+        self.encoded, self.linked = Remembered(encode, KEPT_PARTS), Remembered(link, KEPT_PARTS)
+
+    def align(self, encoded: list[tuple[bytes, bytes]]) -> TokenGroups:
+        """The groups of texts given as both tokenizers' ids."""
+        a_ids, b_ids = (np.frombuffer(b"".join([pair[side] for pair in encoded]), np.int32) for side in (0, 1))
+        a_last, b_last = common_ends(np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids]))
+        stops = np.cumsum([len(pair[0]) // 4 for pair in encoded])
+        return TokenGroups(a_ids, b_ids, a_last + 1, b_last + 1, np.searchsorted(a_last + 1, stops, "right"))
 
     def groups(self, texts: list[str | None]) -> TokenGroups:
         """The token groups of each text.
@@ -168,13 +185,33 @@ class Aligner:
         Texts that are null or empty, or that either tokenizer doesn't give back byte for
         byte, have none.
         """
-        found = self.known.of([parts(text) if text else [] for text in texts])
+        found = self.encoded.of([parts(text) if text else [] for text in texts])
         found = [[] if None in made else made for made in found]
-        a_texts, b_texts = ([b"".join([pair[side] for pair in made]) for made in found] for side in (0, 1))
-        a_ids, b_ids = (np.frombuffer(b"".join(joined), np.int32) for joined in (a_texts, b_texts))
-        a_last, b_last = common_ends(np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids]))
-        stops = np.cumsum([len(ids) // 4 for ids in a_texts])
-        return TokenGroups(a_ids, b_ids, a_last + 1, b_last + 1, np.searchsorted(a_last + 1, stops, "right"))
+        return self.align([(b"".join([a for a, _ in made]), b"".join([b for _, b in made])) for made in found])
+
+    def links(self, texts: list[str | None]) -> tuple[list[list[tuple[bytes, bytes, bytes]]], np.ndarray, np.ndarray, np.ndarray]:
+        """What each text's parts give, and its distinct links: the text's index, the link, how often it occurs.
+
+        Both tokenizers begin a token at the space before each part, so groups never cross
+        parts, and those of a repeated part are aligned once.
+        """
+        found = self.linked.of([parts(text) if text else [] for text in texts])
+        found = [[] if None in made else made for made in found]
+        own = [b"".join([links for _, links, _ in made]) for made in found]
+        text = np.repeat(np.arange(len(own)), [len(links) // 8 for links in own])
+        span = len(self.a_lengths) * self.b_size
+        keys = np.sort(text * span + np.frombuffer(b"".join(own), np.int64))
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        times = np.diff(starts, append=len(keys))
+        return found, *np.divmod(keys[starts], span), times
+
+
+def _digest(written: list[bytes]) -> str:
+    return hashlib.sha256(b"".join(written)[:-1]).hexdigest() if written else ""
+
+
+def _slices(written: bytes, links: np.ndarray, a: int, b: int, c: int, d: int, counts: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    return written[a:b], links[c:d].tobytes(), counts.tobytes()
 
 
 def _files(docs: DataFrame, *paths: str):
@@ -236,7 +273,7 @@ def pair_counts(docs: DataFrame, byte_tokenizer: str, piece_model: str, text_col
 
         for batch in batches:
             for part in text_slices(batch, "text"):
-                pairs = aligner.groups(part.column("text").to_pylist()).links(aligner.b_size)[1]
+                pairs = aligner.links(part.column("text").to_pylist())[2]
                 held.append((pairs, np.ones(len(pairs), np.int64)))
                 size += len(pairs)
                 if size > HELD_PAIRS:
@@ -298,14 +335,13 @@ def link_statistics(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*files.value)
-        ids = max(len(aligner.a_lengths), aligner.b_size)
-        spelled = pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(ids)], pa.large_binary())
         pairs, n_texts, best = known.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in text_slices(batch, "text"):
-                found = aligner.groups(part.column("text").to_pylist())
-                text, pair, times = found.links(aligner.b_size)
+                found, text, pair, times = aligner.links(part.column("text").to_pylist())
+                counts = [np.frombuffer(b"".join([own for _, _, own in made]), np.int32).reshape(-1, 3).sum(0) for made in found]
+                n_a, n_b, n_groups = np.array(counts, np.int64).reshape(-1, 3).T
                 at = np.searchsorted(pairs, pair)
                 at[at == len(pairs)] = 0
                 hit = pairs[at] == pair if len(pairs) else np.zeros(len(pair), bool)
@@ -319,13 +355,13 @@ def link_statistics(
                 yield pa.record_batch(
                     {
                         "id": part.column("id"),
-                        "n_a": found.per_text(found.a_stops),
-                        "n_b": found.per_text(found.b_stops),
-                        "n_groups": np.diff(found.texts, prepend=0),
+                        "n_a": n_a,
+                        "n_b": n_b,
+                        "n_groups": n_groups,
                         "n_links": summed(times),
                         "n_best": summed(weights * best[at]) if len(pairs) else summed(weights),
                         "count_sum": summed(weights * n_texts[at]) if len(pairs) else summed(weights),
-                        "groups_sha256": found.digests(spelled, ids),
+                        "groups_sha256": [_digest([written for written, _, _ in made]) for made in found],
                         "row": row + np.arange(len(part)),
                         "pair": pa.ListArray.from_arrays(pa.array(rare), pa.array(pair[~hit])),
                         "times": pa.ListArray.from_arrays(pa.array(rare), pa.array(times[~hit])),

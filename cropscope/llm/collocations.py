@@ -1,9 +1,9 @@
 """Phrases whose words belong together, mined level by level from a stored relation of word occurrences.
 
-Every text is stored once as its words in order, each with its place.  Places are sorted,
-and words of one piece of text have adjoining places.  Phrases of one more word come from
-merging the relation with itself by place, counting groups of equal words, and keeping
-only those groups whose shorter parts were frequent themselves.
+Every text is stored once as its words in order of their places.  Words of one piece of
+text have adjoining places; between pieces a place stays empty.  Phrases of one more word
+come from merging the relation with itself by place, counting groups of equal words, and
+keeping only those groups whose shorter parts were frequent themselves.
 """
 
 from __future__ import annotations
@@ -61,24 +61,22 @@ def word_places(texts: pa.Array, languages: pa.Array) -> tuple[np.ndarray, np.nd
 
 
 def store_occurrences(docs: DataFrame) -> DataFrame:
-    """The stored relation: per text its language, and its words' ids and places in ascending order."""
+    """The stored relation: per text its language, and the id of the word at each place, 0 where there is none."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words, places, begins, _ = word_places(part.column("text"), part.column("lang"))
-                first = np.repeat(places[np.minimum(begins[:-1], len(places) - 1)], np.diff(begins)) if len(places) else places
-                offsets = pa.array(begins.astype(np.int32))
-                yield pa.record_batch(
-                    {
-                        "lang": part.column("lang"),
-                        "words": pa.ListArray.from_arrays(offsets, pa.array(words.view(np.int64))),
-                        "places": pa.ListArray.from_arrays(offsets, pa.array((places - first).astype(np.int32))),
-                    }
-                )
+                # Empty places hold 0; each text also ends with one.
+                new_piece = np.flatnonzero(np.diff(places, prepend=places[:1]) > 1)
+                gaps = np.concatenate([new_piece, begins[1:]])
+                placed = np.insert(words, gaps, 0)
+                ends = begins[1:] + np.searchsorted(new_piece, begins[1:]) + np.arange(1, len(begins))
+                offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+                yield pa.record_batch([part.column("lang"), pa.ListArray.from_arrays(offsets, pa.array(placed.view(np.int64)))], ["lang", "words"])
 
     path = scratch_path(docs.sparkSession, "occurrences")
-    docs.mapInArrow(scan, "lang string, words array<long>, places array<int>").write.option("compression", "zstd").parquet(path)
+    docs.mapInArrow(scan, "lang string, words array<long>").write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -131,19 +129,19 @@ def frequent_phrases(occurrences: DataFrame, size: int, least: int, shorter: Dat
                 end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_WORDS, "right")) - 1)
                 part = batch.slice(begin, end - begin)
                 words = part.column("words").flatten().to_numpy().view(np.uint64)
-                places = part.column("places").flatten().to_numpy()
                 bounds, begin = offsets[begin : end + 1] - offsets[begin], end
-                starts = np.arange(len(words))
+                starts = np.flatnonzero(words)
                 if passes:
                     keys, at = word_windows(words, bounds, size - 1)
                     frequent = np.zeros(len(words) + 1, bool)
-                    frequent[at] = passes(keys)
+                    empty = np.concatenate([[0], np.cumsum(words == 0)])
+                    frequent[at] = passes(keys) & (empty[at + size - 1] == empty[at])
                     _, starts = word_windows(words, bounds, size)
-                    starts = starts[frequent[starts] & frequent[starts + 1] & (places[starts + size - 1] - places[starts] == size - 1)]
+                    starts = starts[frequent[starts] & frequent[starts + 1]]
                 yield pa.record_batch([words[starts + k].view(np.int64) for k in range(size)], _columns(size))
 
     columns = _columns(size)
-    found = occurrences.select("words", "places").mapInArrow(extend, ", ".join(f"{name} long" for name in columns))
+    found = occurrences.select("words").mapInArrow(extend, ", ".join(f"{name} long" for name in columns))
     path = scratch_path(occurrences.sparkSession, f"phrases-{size}")
     found.groupBy(columns).agg(F.count("*").alias("n")).where(F.col("n") >= least).write.parquet(path)
     return occurrences.sparkSession.read.parquet(path)
@@ -246,5 +244,5 @@ def collocations(
     ranked = scored.join(spelled, "words").withColumn("part", part)
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*best))).where(F.col("rank") <= top)
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long")).where(F.col("rank") <= top)
-    totals = occurrences.groupBy("lang").agg(F.sum(F.size("words")).cast("long").alias("n"))
+    totals = occurrences.groupBy("lang").agg(F.sum(F.size(F.filter("words", lambda word: word != 0))).cast("long").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -24,21 +24,26 @@ def parts(text: str) -> list[str]:
 class Remembered(dict[str, Made]):
     """What ``make`` gives for each part of a text, for the parts met lately.
 
-    ``make`` takes the new parts of many texts at once and returns one value for each.  A
-    full memory is emptied before new parts come in, so its size is bounded by ``size``
-    parts of ``longest`` characters plus those of one call.
+    ``make`` takes the new parts of many texts at once and returns one value for each.  Once
+    ``size`` parts are held they become the older half of the memory, from which those that
+    are met again come back; the rest is forgotten at the next turn.  Parts of more than
+    ``longest`` characters are not held.
     """
 
-    def __init__(self, make: Callable[[list[str]], Iterable[Made]], size: int = 1 << 18, longest: int = 64):
+    def __init__(self, make: Callable[[list[str]], Iterable[Made]], size: int = 1 << 17, longest: int = 64):
         super().__init__()
         self.make, self.size, self.longest = make, size, longest
+        self.older: dict[str, Made] = {}
 
     def of(self, texts: list[list[str]]) -> list[list[Made]]:
         """The values of the parts of each text."""
-        new = list({part for text in texts for part in text if part not in self})
         if len(self) > self.size:
+            self.older = dict(self)
             self.clear()
-            new = list({part for text in texts for part in text})
+        unmet = {part for text in texts for part in text if part not in self}
+        known = {part: self.older[part] for part in unmet if part in self.older}
+        new = list(unmet - known.keys())
+        self.update(known)
         self.update(zip(new, self.make(new)))
         found = [[self[part] for part in text] for text in texts]
         for part in new:
