@@ -117,7 +117,7 @@ def phrase_filter(phrases: DataFrame, size: int) -> Callable[[np.ndarray], np.nd
 def frequent_phrases(occurrences: DataFrame, size: int, least: int, shorter: DataFrame | None) -> DataFrame:
     """Phrases of ``size`` words that occur at least ``least`` times, with their number ``n``.
 
-    Only phrases are counted whose first and last ``size - 1`` words are in ``shorter``.
+    Single words also come with their language.  Only phrases are counted whose first and last ``size - 1`` words are in ``shorter``.
     """
     passes = phrase_filter(shorter, size - 1) if shorter else None
 
@@ -138,17 +138,21 @@ def frequent_phrases(occurrences: DataFrame, size: int, least: int, shorter: Dat
                     frequent[at] = passes(keys) & (empty[at + size - 1] == empty[at])
                     _, starts = word_windows(words, bounds, size)
                     starts = starts[frequent[starts] & frequent[starts + 1]]
-                yield pa.record_batch([words[starts + k].view(np.int64) for k in range(size)], _columns(size))
-
-    columns = _columns(size)
-    found = occurrences.select("words").mapInArrow(extend, ", ".join(f"{name} long" for name in columns))
+                found = {name: words[starts + k].view(np.int64) for k, name in enumerate(_columns(size))}
+                if not passes:
+                    found["lang"] = part.column("lang").take(pa.array(np.searchsorted(bounds, starts, "right") - 1))
+                yield pa.record_batch(found)
+
+    columns = [*_columns(size), *([] if passes else ["lang"])]
+    kinds = ", ".join(f"{name} {'string' if name == 'lang' else 'long'}" for name in columns)
+    found = occurrences.select("words", "lang").mapInArrow(extend, kinds)
     path = scratch_path(occurrences.sparkSession, f"phrases-{size}")
     found.groupBy(columns).agg(F.count("*").alias("n")).where(F.col("n") >= least).write.parquet(path)
     return occurrences.sparkSession.read.parquet(path)
 
 
 def spelled_words(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """Language and spelling of the word ids in column ``word_1``; other ids may come along."""
+    """The spelling of the word ids in column ``word_1``; other ids may come along."""
     passes = phrase_filter(words, 1)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,10 +174,9 @@ def spelled_words(docs: DataFrame, words: DataFrame) -> DataFrame:
                         split[k] = [word for word in spaced[k].as_py().split(" ") if word]
                 spelled = [split[k][at] for k, at in zip(text.tolist(), (first - begins[text]).tolist())]
                 small = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
-                languages = part.column("lang").take(pa.array(text))
-                yield pa.record_batch([new.view(np.int64), languages, [word.translate(small) for word in spelled]], ["id", "lang", "word"])
+                yield pa.record_batch([new.view(np.int64), pa.array([word.translate(small) for word in spelled])], ["id", "word"])
 
-    return docs.mapInArrow(spell, "id long, lang string, word string").dropDuplicates(["id"])
+    return docs.mapInArrow(spell, "id long, word string").dropDuplicates(["id"])
 
 
 def _scored(phrases: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -230,19 +233,23 @@ def collocations(
     phrases = listed[0]
     for level in listed[1:]:
         phrases = phrases.union(level)
-    scored_path = scratch_path(spark, "scored")
-    _scored(phrases, _apart(phrases.where(F.size("words") > 1), inside_percent)).write.parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-
-    places = scored.select("words", F.posexplode("words").alias("k", "id"))
+    scored = _scored(phrases, _apart(phrases.where(F.size("words") > 1), inside_percent))
+    languages = levels[0].select(F.col("word_1").alias("first"), "lang")
+    scored = scored.withColumn("first", F.element_at("words", 1)).join(languages, "first").drop("first")
+    best, part = [F.desc("score"), F.desc("a")], F.pmod(F.xxhash64("words"), F.lit(RANK_PARTS))
+    # Phrases that tie with the last place stay until their spelling decides.
+    for groups in (["lang", "part"], ["lang"]):
+        place = F.rank().over(Window.partitionBy(*groups).orderBy(*best))
+        scored = scored.withColumn("part", part).withColumn("place", place).where(F.col("place") <= top).drop("part", "place")
+    leading_path = scratch_path(spark, "leading")
+    scored.write.parquet(leading_path)
+    leading = spark.read.parquet(leading_path)
+
+    places = leading.select("words", F.posexplode("words").alias("k", "id"))
     words = spelled_words(texts, places.select(F.col("id").alias("word_1")).distinct())
-    spelled = places.join(words, "id").groupBy("words").agg(
-        F.first("lang").alias("lang"), F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("k", "word"))), lambda w: w["word"]), " ").alias("phrase")
-    )
-    best = [F.desc("score"), F.desc("a"), "phrase"]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))
-    ranked = scored.join(spelled, "words").withColumn("part", part)
-    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*best))).where(F.col("rank") <= top)
-    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long")).where(F.col("rank") <= top)
+    in_order = F.sort_array(F.collect_list(F.struct("k", "word")))
+    spelled = places.join(words, "id").groupBy("words").agg(F.array_join(F.transform(in_order, lambda w: w["word"]), " ").alias("phrase"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*best, "phrase")).cast("long")
+    ranked = leading.join(spelled, "words").withColumn("rank", place).where(F.col("rank") <= top)
     totals = occurrences.groupBy("lang").agg(F.sum(F.size(F.filter("words", lambda word: word != 0))).cast("long").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
