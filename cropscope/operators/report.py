@@ -128,11 +128,15 @@ def _total_lines(facts: DataFrame) -> DataFrame:
         F.min(year).alias("first"), F.max(year).alias("last"),
         *[pick(c, year).alias(f"{end}_{c}") for end, pick in (("first", F.min_by), ("last", F.max_by)) for c in ("yield", "production")],
     ).where("n > 0")
-    deviation = F.sqrt((F.col("squares") - F.col("n") * F.pow("yield", 2)) / (F.col("n") - 1))
-    change = (F.col("last_yield") / F.col("first_yield") - 1) * 100
+    # Equal yields may leave a rounding error below 0; a single one has no deviation.
+    spread = F.greatest(F.col("squares") - F.col("n") * F.pow("yield", 2), F.lit(0.0))
+    deviation = F.sqrt(F.try_divide(spread, F.col("n") - 1))
+    change = (F.try_divide("last_yield", "first_yield") - 1) * 100
     texts = {
         1: [
-            F.format_string("%s reports from %s to %s", count_text(F.col("n")), "first", "last"),
+            F.when(F.col("first").isNull(), F.format_string("%s reports without a year", count_text(F.col("n")))).otherwise(
+                F.format_string("%s reports from %s to %s", count_text(F.col("n")), "first", "last")
+            ),
             F.format_string("%d crops, %d seasons, %d states, %d districts", "crops", "seasons", "states", "districts"),
         ],
         5: [
@@ -153,7 +157,8 @@ def _total_lines(facts: DataFrame) -> DataFrame:
         for section, own in texts.items()
         for k, line in enumerate(own, 1)
     ]
-    return totals.select(F.inline(F.array(*lines)))
+    dated = (F.col("section") != 5) | F.col("first").isNotNull()
+    return totals.select("first", F.inline(F.array(*lines))).where(dated).drop("first")
 
 
 def insights_report(rows: DataFrame) -> DataFrame:

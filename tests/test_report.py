@@ -31,3 +31,14 @@ def test_report_lines_agree_with_operators(spark, sample_folder):
 def test_report_of_no_rows_has_headings_only(unit_reports):
     rows = insights_report(clean_observations(unit_reports.where("false"))).collect()
     assert len(rows) == 18
+
+
+def test_small_tables_give_sensible_lines(spark):
+    from cropscope.operators.report import insights_report
+
+    row = ("North", "N1", "Rice", 2001, "Kharif", 10.0, 11.0, 1.1)
+    names = "State string, District string, Crop string, Crop_Year int, Season string, Area double, Production double, Yield double"
+    for rows in ([row], [row] * 11, [(*row[:3], None, *row[4:])] * 2):
+        lines = insights_report(spark.createDataFrame(rows, names)).collect()
+        assert all(r.line and "NaN" not in r.line and "null" not in r.line for r in lines)
+        assert sum(r.section == 5 for r in lines) == (1 if rows[0][3] is None else 4)

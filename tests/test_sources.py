@@ -88,3 +88,11 @@ def test_csv_reports_keep_every_field_as_written(spark, scratch):
     assert back.columns == fields
     assert sorted(r["State"] for r in back.collect()) == sorted(odd)
     assert back.where("District is not null or Crop is not null").count() == 0
+
+
+def test_written_csv_reads_back_exactly(spark, scratch):
+    # Made-up labels with quotes, commas and line breaks.
+    rows = [('say "x"', ' x"'), ('"', "a,b"), ("a\nb", "\\"), ('\\"', "é ")]
+    table = spark.createDataFrame(rows, "State string, Crop string")
+    sinks.write_csv(table, scratch + "/odd")
+    assert sorted(map(tuple, readers.scan_csv(spark, scratch + "/odd").collect())) == sorted(rows)
