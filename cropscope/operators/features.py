@@ -22,6 +22,8 @@ from cropscope.session import reliable_checkpoint
 #: Dictionary orderings: by frequency (commonest first) or alphabetical.
 FREQUENCY = "frequency"
 ALPHABETICAL = "alphabetical"
+#: Dictionaries of up to so many labels are sent to every task.
+BROADCAST_LABELS = 500_000
 
 
 def season_month(df: DataFrame, calendar: Mapping[str, int] | DataFrame = DEFAULT_CALENDAR) -> DataFrame:
@@ -121,15 +123,19 @@ def apply_dictionary(
 ) -> DataFrame:
     """Adds ``<col><suffix>`` (double) for each column by joining the dictionary.
 
-    A label missing from the dictionary gets null.
+    A label missing from the dictionary gets null.  The dictionary is stored first, so it
+    is counted once for all columns.  Up to ``BROADCAST_LABELS`` labels it goes to every
+    task and the rows stay where they are; a larger one is joined by shuffling both sides.
     """
-    lookup = dictionary.select("column_name", "label", "code")
+    lookup = reliable_checkpoint(dictionary.select("column_name", "label", "code"))
+    small = lookup.count() <= BROADCAST_LABELS
     out = df
     for c in columns:
         code_col = f"{c}{suffix}"
         part = lookup.where(F.col("column_name") == F.lit(c)).select(
             F.col("label").alias(f"__label_{c}"), F.col("code").cast("double").alias(code_col)
         )
+        part = F.broadcast(part) if small else part
         out = out.join(part, out[c].eqNullSafe(part[f"__label_{c}"]), "left").drop(f"__label_{c}")
     return out.select(*df.columns, *[f"{c}{suffix}" for c in columns])
 

@@ -49,3 +49,20 @@ def test_advice_joins_broadcast_without_nested_loops(spark, sample_folder):
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_codes_are_attached_without_shuffling_the_rows(spark, sample_folder, monkeypatch):
+    from cropscope.operators import features
+
+    clean = tables.settled_rows(spark, sample_folder)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = features.encode_by_frequency(clean)
+        rows = sorted(map(str, encoded.collect()))
+        assert "hashpartitioning" not in _plan(encoded) and "SortMergeJoin" not in _plan(encoded)
+        monkeypatch.setattr(features, "BROADCAST_LABELS", 0)
+        shuffled = features.encode_by_frequency(clean)
+        assert sorted(map(str, shuffled.collect())) == rows and "SortMergeJoin" in _plan(shuffled)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
