@@ -36,8 +36,8 @@ CLASSES, CLASS_BYTES = 1 << 12, 4
 SAMPLE_TEXTS, SAMPLE_ROUNDS = 2000, 12
 #: Rounds over all training texts end when one raises their log likelihood by no more than this part.
 LEAST_GAIN = 0.001
-#: Training runs over pieces of so many words; scoring never cuts a text.
-PIECE_WORDS = 64
+#: In training, pieces of so many words of a long text run side by side, each from the state that the one before leaves.
+PIECE_WORDS = 1024
 #: Count that every word has besides its real one, as in add-constant smoothing.
 EXTRA = 0.1
 #: Each state starts out with so many words spread like the corpus.
@@ -130,19 +130,49 @@ def log_likelihoods(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray
     return result
 
 
+def _joints(model: MarkovModel, symbols: np.ndarray, begins: np.ndarray, lengths: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each piece is given by its text: the state expected at its start, and how likely each such state makes all after its end.
+
+    Pieces come in text order.  Each one's effect on the state is a matrix; these are
+    multiplied forwards and backwards along the text.
+    """
+    ahead, after = np.tile(model.start, (len(begins), 1)), np.ones((len(begins), STATES))
+    joined = np.flatnonzero(~opening)
+    chained = np.union1d(joined - 1, joined)
+    chained = chained[np.argsort(-lengths[chained], kind="stable")]
+    running = np.searchsorted(-lengths[chained], -np.arange(lengths[chained].max(initial=0)), "left")
+    effects = np.tile(np.eye(STATES), (len(chained), 1, 1))
+    emissions = np.ascontiguousarray(model.emissions.T)
+    for step, count in enumerate(running):
+        here = emissions[symbols[begins[chained[:count]] + step]]
+        moved = (effects[:count] * here[:, None, :]) @ model.moves
+        effects[:count] = moved / moved.sum(axis=(1, 2), keepdims=True)
+    effect = dict(zip(chained.tolist(), effects))
+    for k in joined.tolist():
+        ahead[k] = ahead[k - 1] @ effect[k - 1]
+        ahead[k] /= ahead[k].sum()
+    for k in joined[::-1].tolist():
+        after[k - 1] = effect[k] @ after[k]
+        after[k - 1] /= after[k - 1].sum()
+    return ahead, after
+
+
 def expected_counts(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Forward-backward over pieces of the sequences: expected starts, moves and emissions, and the log likelihood."""
+    """Forward-backward over whole sequences: expected starts, moves and emissions, and the log likelihood."""
     pieces = -(-np.diff(offsets) // PIECE_WORDS)
     nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     begins = np.repeat(offsets[:-1], pieces) + nth * PIECE_WORDS
     lengths = np.minimum(np.repeat(offsets[1:], pieces) - begins, PIECE_WORDS)
+    ahead, after = _joints(model, symbols, begins, lengths, nth == 0)
     order = np.argsort(-lengths, kind="stable")
-    begins, lengths, opening = begins[order], lengths[order], nth[order] == 0
+    rank = np.argsort(order)
+    joined = np.flatnonzero(nth > 0)
+    earlier, later_pieces = rank[joined - 1], rank[joined]
+    begins, lengths, opening, ahead, after = begins[order], lengths[order], nth[order] == 0, ahead[order], after[order]
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
     emissions = np.ascontiguousarray(model.emissions.T)
-    usual = np.full(STATES, 1 / STATES)
-    ahead = np.where(opening[:, None], model.start, usual)
     forward, seen, scales = [], [], []
+    last = np.empty((len(begins), STATES))
     for step, count in enumerate(running):
         here = emissions[symbols[begins[:count] + step]]
         state = ahead[:count] * here
@@ -151,22 +181,27 @@ def expected_counts(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray
         forward.append(state)
         seen.append(here)
         scales.append(scale)
+        last[:count] = state
         ahead = state @ model.moves
+    # Behind a text's end everything is equally likely; behind another piece stands the rest of the text.
+    ends = np.ones((len(begins), STATES))
+    ends[earlier] = after[earlier] @ model.moves.T
+    ends /= (last * ends).sum(axis=1, keepdims=True)
     moves = np.zeros((STATES, STATES))
     found, where = [], []
     behind = np.ones((0, STATES))
     for step in range(len(running) - 1, -1, -1):
         count = running[step]
+        back = behind
         if len(behind):
             later = behind * seen[step + 1] / scales[step + 1]
             moves += forward[step][: len(later)].T @ later
             back = later @ model.moves.T
-        else:
-            back = behind
-        behind = np.ones((count, STATES))
+        behind = ends[:count].copy()
         behind[: len(back)] = back
         found.append(forward[step] * behind)
         where.append(symbols[begins[:count] + step])
+    moves += last[earlier].T @ (behind * seen[0] / scales[0])[later_pieces]
     weights, at = np.concatenate(found), np.concatenate(where)
     emitted = np.stack([np.bincount(at, weights[:, s], minlength=model.emissions.shape[1]) for s in range(STATES)])
     reached = sum(np.log(scale).sum() for scale in scales)
