@@ -33,6 +33,8 @@ from cropscope.session import reliable_checkpoint, scratch_path
 PACKAGE_BYTES = 256 << 20
 #: Records are fetched in runs of about so many bytes.
 RANGE_BYTES = 4 << 20
+#: A task reads about so many bytes of archives.
+TASK_BYTES = 16 << 20
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Capture time of pages that come without one.
 UNDATED = "1970-01-01T00:00:00Z"
@@ -235,7 +237,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
             yield pa.record_batch({name: pa.array(column, kinds.get(name, pa.string())) for name, column in columns.items()})
 
     runs = packages.mapInArrow(locate, "path string, begin long, lengths array<long>")
-    return runs.repartition("path", "begin").mapInArrow(fetch, RECORDS)
+    # The rows that describe ranges are tiny, so without a count they would all be merged into one task.
+    tasks = 1 + int(packages.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES
+    return runs.repartition(tasks, "path", "begin").mapInArrow(fetch, RECORDS)
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
