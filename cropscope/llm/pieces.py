@@ -19,8 +19,6 @@ from cropscope.llm.words import text_slices
 
 #: The visible character that stands for a space in pieces.
 MARKER = "▁"
-#: Threads that encode one batch; match it to the cores a task may use.
-THREADS = 1
 #: Piece kinds and model kinds as numbered in the file format.
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
 UNIGRAM, BPE = 1, 2
@@ -76,7 +74,11 @@ def read_model(data: bytes) -> dict:
 
 
 def build_tokenizer(data: bytes):
-    """A tokenizer of the tokenizers library that encodes and decodes like the model file."""
+    """A tokenizer of the tokenizers library that encodes and decodes like the model file.
+
+    One case differs: a unigram model with an ordinary piece that contains ``<0`` does not use
+    it where the text spells the name of a byte piece, such as ``<0x41>``.
+    """
     from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
     model = read_model(data)
@@ -97,7 +99,9 @@ def build_tokenizer(data: bytes):
             ids, [merge[1:] for merge in merges], unk_token=pieces[unknown][0], fuse_unk=True, byte_fallback=fallback
         )
     else:
-        core = models.Unigram([(text, score) for text, score, _ in pieces], unk_id=unknown, byte_fallback=fallback)
+        # Text never spells control and unknown pieces: normalised text has no plain space, so their new names match nothing.
+        named = [(f" {k}" if kind in (UNKNOWN, CONTROL) else text, score) for k, (text, score, kind) in enumerate(pieces)]
+        core = models.Unigram(named, unk_id=unknown, byte_fallback=fallback)
     tokenizer = Tokenizer(core)
     steps = [normalizers.Precompiled(model["charsmap"])] if model["charsmap"] else []
     if model["squeeze_spaces"]:
@@ -105,9 +109,15 @@ def build_tokenizer(data: bytes):
     if model["add_prefix"]:
         steps.append(normalizers.Prepend(MARKER))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+    cuts = []
     if not any(MARKER in text.lstrip(MARKER) for text in ids):
         # No piece runs on into the next word, so words are encoded, and remembered, one by one.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+"), "isolated")
+        cuts.append(pre_tokenizers.Split(Regex(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+"), "isolated"))
+    if model["kind"] != BPE and fallback:
+        # Text that spells the name of a byte piece is not that piece.
+        cuts.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
+    if cuts:
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(cuts)
     strip = [decoders.Strip(" ", 1, 0)] if model["add_prefix"] else []
     tokenizer.decoder = decoders.Sequence(
         [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(), *strip]
@@ -151,13 +161,15 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
 
     Returns per row: the id, n_chars, n_tokens, token_ids and round_trip.  Null texts count
     as empty, and empty texts have no tokens.  Models whose normaliser rewrites text cannot
-    give it back exactly; round_trip then says so.
+    give it back exactly; round_trip then says so.  A task encodes with as many threads as
+    ``spark.task.cpus`` grants it.
     """
     with open(model_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    threads = docs.sparkSession.sparkContext.getConf().get("spark.task.cpus", "1")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["RAYON_NUM_THREADS"], os.environ["TOKENIZERS_PARALLELISM"] = str(THREADS), "true"
+        os.environ["RAYON_NUM_THREADS"], os.environ["TOKENIZERS_PARALLELISM"] = threads, "true"
         tokenizer, pieces = build_tokenizer(shared.value), piece_bytes(shared.value)
         add_prefix = read_model(shared.value)["add_prefix"]
         for batch in batches:
