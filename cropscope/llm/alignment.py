@@ -10,8 +10,8 @@ are walked one by one; they give the next shift.
 from __future__ import annotations
 
 import hashlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,10 @@ from cropscope.session import scratch_path
 KNOWN_PAIRS = 1_000_000
 #: Parts of texts whose tokens a task remembers.
 KEPT_PARTS = 1 << 17
-#: A task adds up the counts of about so many token pairs before it hands them on.
-HELD_PAIRS = 1 << 19
+#: New parts that are encoded as one text.
+RUN_PARTS = 64
+#: Texts whose links meet their counts at once.
+WEIGHED_ROWS = 1000
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,34 +152,67 @@ class Aligner:
         ids = max(len(a_tokens), len(b_tokens))
         spelled = pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(ids)], pa.large_binary())
 
-        def encode(new: list[str]) -> list[tuple[bytes, bytes] | None]:
+        a_bytes, b_bytes = (pa.array(tokens, pa.large_binary()) for tokens in (a_tokens, b_tokens))
+
+        def exact(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Which texts both tokenizers give back byte for byte, and both tokenizers' ids of those texts."""
+            found = [each.ids for each in a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+            wanted = [b" " + text.encode() for text in texts]
+            sizes = np.array([len(text) for text in wanted], np.int64)
+            good, sides = np.ones(len(texts), bool), []
+            for found, tokens, lengths in ((found, a_bytes, self.a_lengths), (b.encode(texts, num_threads=1), b_bytes, self.b_lengths)):
+                ids, counts = np.fromiter(chain.from_iterable(found), np.int32), np.array([len(text) for text in found], np.int64)
+                ends = np.concatenate([[0], np.cumsum(lengths[ids])])[np.concatenate([[0], np.cumsum(counts)])]
+                given = (tokens.take(pa.array(ids)).buffers()[2] or pa.py_buffer(b"")).to_pybytes()[: ends[-1]]
+                if not np.array_equal(np.diff(ends), sizes) or given != b"".join(wanted):
+                    good &= [given[start:end] == text for text, start, end in zip(wanted, ends.tolist(), ends[1:].tolist())]
+                sides.append((ids, counts))
+            return good, *(ids[np.repeat(good, counts)] for ids, counts in sides)
+
+        def encode(new: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray, np.ndarray]]:
+            """Parts that both tokenizers give back, the ends of their bytes, and both tokenizers' ids.
+
+            Runs of parts are encoded as one text, which is faster.  Parts with white space at
+            either end, and those of runs that aren't given back, are encoded by themselves.
+            """
+            runs = groupby(enumerate(new), lambda at: at[0] // RUN_PARTS if at[1] and at[1] == at[1].strip() else -1 - at[0])
+            runs = [[part for _, part in run] for _, run in runs]
+            for _ in range(2):
+                good, a_ids, b_ids = exact([" ".join(run) for run in runs])
+                given = [part for run, kept in zip(runs, good) if kept for part in run]
+                yield given, np.cumsum([1 + len(part.encode()) for part in given], dtype=np.int64), a_ids, b_ids
+                runs = [[part] for run, kept in zip(runs, good) if not kept for part in run]
+
+        def tokens(new: list[str]) -> list[tuple[bytes, bytes] | None]:
             """Both tokenizers' ids of each part, or None where they don't give its bytes back."""
-            a_found = a.encode_batch_fast([" " + part for part in new], add_special_tokens=False)
-            found = []
-            for part, a_part, b_ids in zip(new, a_found, b.encode(new, num_threads=1)):
-                wanted, a_ids = b" " + part.encode(), a_part.ids
-                exact = b"".join([a_tokens[i] for i in a_ids]) == wanted == b"".join([b_tokens[i] for i in b_ids])
-                found.append((array("i", a_ids).tobytes(), array("i", b_ids).tobytes()) if exact else None)
-            return found
+            made = {}
+            for given, ends, *sides in encode(new):
+                stops = [np.searchsorted(np.cumsum(size[ids]), ends) + 1 for ids, size in zip(sides, (self.a_lengths, self.b_lengths))]
+                split = (np.split(ids, stop) for ids, stop in zip(sides, stops))
+                made.update((part, (x.tobytes(), y.tobytes())) for part, x, y in zip(given, *split))
+            return [made.get(part) for part in new]
 
         def link(new: list[str]) -> list[tuple[bytes, bytes, bytes] | None]:
             """Each part's written groups, its links, and its numbers of tokens and groups."""
-            made = encode(new)
-            groups = self.align([ids for ids in made if ids])
-            links, link_ends = groups.links(self.b_size)
-            written, written_ends = groups.written(spelled, ids)
-            counts = np.column_stack([groups.per_text(groups.a_stops), groups.per_text(groups.b_stops), np.diff(groups.texts, prepend=0)])
-            at = iter(zip([0, *written_ends.tolist()], written_ends.tolist(), [0, *link_ends.tolist()], link_ends.tolist(), counts.astype(np.int32)))
-            return [_slices(written, links, *next(at)) if ids else None for ids in made]
-
-        self.encoded, self.linked = Remembered(encode, KEPT_PARTS), Remembered(link, KEPT_PARTS)
-
-    def align(self, encoded: list[tuple[bytes, bytes]]) -> TokenGroups:
-        """The groups of texts given as both tokenizers' ids."""
-        a_ids, b_ids = (np.frombuffer(b"".join([pair[side] for pair in encoded]), np.int32) for side in (0, 1))
+            made = {}
+            for given, ends, a_ids, b_ids in encode(new):
+                groups = self.align(a_ids, b_ids, np.searchsorted(np.cumsum(self.a_lengths[a_ids]), ends) + 1)
+                links, link_ends = groups.links(self.b_size)
+                written, written_ends = groups.written(spelled, ids)
+                counts = np.column_stack([groups.per_text(groups.a_stops), groups.per_text(groups.b_stops), np.diff(groups.texts, prepend=0)])
+                links, counts = links.tobytes(), counts.astype(np.int32).tobytes()
+                i = k = n = 0
+                for part, j, m in zip(given, written_ends.tolist(), link_ends.tolist()):
+                    made[part] = written[i:j], links[8 * k : 8 * m], counts[n : n + 12]
+                    i, k, n = j, m, n + 12
+            return [made.get(part) for part in new]
+
+        self.encoded, self.linked = Remembered(tokens, KEPT_PARTS), Remembered(link, KEPT_PARTS)
+
+    def align(self, a_ids: np.ndarray, b_ids: np.ndarray, a_stops: np.ndarray) -> TokenGroups:
+        """The groups of texts given as both tokenizers' ids; ``a_stops`` tells where each text's a tokens end."""
         a_last, b_last = common_ends(np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids]))
-        stops = np.cumsum([len(pair[0]) // 4 for pair in encoded])
-        return TokenGroups(a_ids, b_ids, a_last + 1, b_last + 1, np.searchsorted(a_last + 1, stops, "right"))
+        return TokenGroups(a_ids, b_ids, a_last + 1, b_last + 1, np.searchsorted(a_last + 1, a_stops, "right"))
 
     def groups(self, texts: list[str | None]) -> TokenGroups:
         """The token groups of each text.
@@ -187,7 +222,8 @@ class Aligner:
         """
         found = self.encoded.of([parts(text) if text else [] for text in texts])
         found = [[] if None in made else made for made in found]
-        return self.align([(b"".join([a for a, _ in made]), b"".join([b for _, b in made])) for made in found])
+        a_ids, b_ids = (np.frombuffer(b"".join([pair[side] for made in found for pair in made]), np.int32) for side in (0, 1))
+        return self.align(a_ids, b_ids, np.cumsum([sum(len(a) for a, _ in made) // 4 for made in found], dtype=np.int64))
 
     def links(self, texts: list[str | None]) -> tuple[list[list[tuple[bytes, bytes, bytes]]], np.ndarray, np.ndarray, np.ndarray]:
         """What each text's parts give, and its distinct links: the text's index, the link, how often it occurs.
@@ -206,12 +242,13 @@ class Aligner:
         return found, *np.divmod(keys[starts], span), times
 
 
-def _digest(written: list[bytes]) -> str:
-    return hashlib.sha256(b"".join(written)[:-1]).hexdigest() if written else ""
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sums of the values between neighbouring bounds."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
 
-def _slices(written: bytes, links: np.ndarray, a: int, b: int, c: int, d: int, counts: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    return written[a:b], links[c:d].tobytes(), counts.tobytes()
+def _digest(written: list[bytes]) -> str:
+    return hashlib.sha256(b"".join(written)[:-1]).hexdigest() if written else ""
 
 
 def _files(docs: DataFrame, *paths: str):
@@ -254,40 +291,13 @@ def aligned_tokens(
     return texts.mapInArrow(align, f"id {kind}, {lists}").withColumnRenamed("id", id_column)
 
 
-def pair_counts(docs: DataFrame, byte_tokenizer: str, piece_model: str, text_column: str = "text") -> DataFrame:
-    """In how many texts each pair of tokens shares a group, and whether none of its a token does so in more.
+def pair_counts(links: DataFrame, b_size: int) -> DataFrame:
+    """In how many rows each pair of tokens is linked, and whether none of its a token is in more.
 
-    Returns pair (a's id times the number of b's ids, plus b's id), n_texts and best.
+    ``links`` holds each row's distinct links in the array ``pair``, as a's id times
+    ``b_size`` plus b's id.  Returns pair, n_texts and best.
     """
-    files = _files(docs, byte_tokenizer, piece_model)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
-        held, size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
-
-        def add_up() -> tuple[np.ndarray, np.ndarray]:
-            pairs, counts = (np.concatenate(arrays) for arrays in zip(*held))
-            order = np.argsort(pairs, kind="stable")
-            starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
-            return pairs[order][starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
-
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                pairs = aligner.links(part.column("text").to_pylist())[2]
-                held.append((pairs, np.ones(len(pairs), np.int64)))
-                size += len(pairs)
-                if size > HELD_PAIRS:
-                    held = [add_up()]
-                    size = len(held[0][0])
-                    if size > HELD_PAIRS // 2:
-                        yield pa.record_batch(held.pop(), ["pair", "n_texts"])
-                        held, size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
-        yield pa.record_batch(list(add_up()), ["pair", "n_texts"])
-
-    with open(piece_model, "rb") as file:
-        b_size = len(piece_bytes(file.read()))
-    partial = docs.select(F.col(text_column).alias("text")).mapInArrow(count, "pair long, n_texts long")
-    counted = partial.groupBy("pair").agg(F.sum("n_texts").alias("n_texts"))
+    counted = links.select(F.explode("pair").alias("pair")).groupBy("pair").agg(F.count("*").alias("n_texts"))
     most = F.max("n_texts").over(Window.partitionBy(F.floor(F.col("pair") / b_size)))
     return counted.withColumn("best", F.col("n_texts") == most)
 
@@ -304,6 +314,42 @@ def _commonest(pairs: DataFrame, most: int) -> tuple[DataFrame, bool]:
     return pairs, True
 
 
+def _text_links(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_column: str, text_column: str) -> DataFrame:
+    """Per row: id, a row number, the numbers of tokens, groups and links, the groups' digest, and
+    the distinct links (``pair``) with how often each occurs (``times``)."""
+    files = _files(docs, byte_tokenizer, piece_model)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(*files.value)
+        row = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found, text, pair, times = aligner.links(part.column("text").to_pylist())
+                counts = [np.frombuffer(b"".join([own for _, _, own in made]), np.int32).reshape(-1, 3).sum(0) for made in found]
+                n_a, n_b, n_groups = np.array(counts, np.int64).reshape(-1, 3).T
+                bounds = np.searchsorted(text, np.arange(len(part) + 1))
+                stops = pa.array(bounds.astype(np.int32))
+                yield pa.record_batch(
+                    {
+                        "id": part.column("id"),
+                        "row": row + np.arange(len(part)),
+                        "n_a": n_a,
+                        "n_b": n_b,
+                        "n_groups": n_groups,
+                        "n_links": _sums(times, bounds),
+                        "groups_sha256": [_digest([written for written, _, _ in made]) for made in found],
+                        "pair": pa.ListArray.from_arrays(stops, pa.array(pair)),
+                        "times": pa.ListArray.from_arrays(stops, pa.array(times.astype(np.int32))),
+                    }
+                )
+                row += len(part)
+
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    sums = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
+    return texts.mapInArrow(describe, f"id {kind}, row long, {sums}, pair array<long>, times array<int>")
+
+
 def link_statistics(
     docs: DataFrame,
     byte_tokenizer: str,
@@ -316,73 +362,63 @@ def link_statistics(
 
     A link is an occurrence of a token of each tokenizer in one group; a pair's count is the
     number of rows that hold it linked.  Returns per row: id, n_a and n_b (tokens), n_groups,
-    n_links, n_best (links whose pair has the highest count of its a token, ties included),
-    count_sum (the pairs' counts over all links) and groups_sha256.  Texts that are null or
+    n_links, groups_sha256, n_best (links whose pair has the highest count of its a token, ties
+    included) and count_sum (the pairs' counts over all links).  Texts that are null or
     empty, or that either tokenizer doesn't give back byte for byte, have no tokens: zeros and
     an empty digest.  Ids may be null or repeat; every row counts as a text of its own.
 
+    Every text is encoded once; its links are stored, counted, and then meet their counts.
     Tasks look the ``known_pairs`` commonest pairs up by themselves.  Rarer ones, each of few
     texts, are joined with their counts.
     """
     spark = docs.sparkSession
-    counts_path, rows_path = scratch_path(spark, "pairs"), scratch_path(spark, "links")
-    pair_counts(docs, byte_tokenizer, piece_model, text_column).write.parquet(counts_path)
+    links_path, counts_path, rows_path = (scratch_path(spark, name) for name in ("links", "pairs", "rare-links"))
+    _text_links(docs, byte_tokenizer, piece_model, id_column, text_column).write.parquet(links_path)
+    links = spark.read.parquet(links_path)
+    with open(piece_model, "rb") as file:
+        pair_counts(links, len(piece_bytes(file.read()))).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     common, complete = _commonest(counts, known_pairs)
     common = common.select("pair", "n_texts", "best").toArrow().sort_by("pair")
     known = spark.sparkContext.broadcast([common[name].to_numpy() for name in common.column_names])
-    files = _files(docs, byte_tokenizer, piece_model)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n_texts, best = known.value
-        row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                found, text, pair, times = aligner.links(part.column("text").to_pylist())
-                counts = [np.frombuffer(b"".join([own for _, _, own in made]), np.int32).reshape(-1, 3).sum(0) for made in found]
-                n_a, n_b, n_groups = np.array(counts, np.int64).reshape(-1, 3).T
+            for start in range(0, len(batch), WEIGHED_ROWS):
+                part = batch.slice(start, WEIGHED_ROWS)
+                lists = part.column("pair")
+                bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+                pair, times = lists.flatten().to_numpy(), part.column("times").flatten().to_numpy().astype(np.int64)
                 at = np.searchsorted(pairs, pair)
                 at[at == len(pairs)] = 0
                 hit = pairs[at] == pair if len(pairs) else np.zeros(len(pair), bool)
-                bounds = np.searchsorted(text, np.arange(len(part) + 1))
-
-                def summed(values: np.ndarray) -> np.ndarray:
-                    return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
-
-                rare = np.concatenate([[0], np.cumsum(~hit)])[bounds].astype(np.int32)
                 weights = np.where(hit, times, 0)
+                rare = pa.array(np.concatenate([[0], np.cumsum(~hit)])[bounds].astype(np.int32))
                 yield pa.record_batch(
                     {
-                        "id": part.column("id"),
-                        "n_a": n_a,
-                        "n_b": n_b,
-                        "n_groups": n_groups,
-                        "n_links": summed(times),
-                        "n_best": summed(weights * best[at]) if len(pairs) else summed(weights),
-                        "count_sum": summed(weights * n_texts[at]) if len(pairs) else summed(weights),
-                        "groups_sha256": [_digest([written for written, _, _ in made]) for made in found],
-                        "row": row + np.arange(len(part)),
-                        "pair": pa.ListArray.from_arrays(pa.array(rare), pa.array(pair[~hit])),
-                        "times": pa.ListArray.from_arrays(pa.array(rare), pa.array(times[~hit])),
+                        "row": part.column("row"),
+                        **{name: part.column(name) for name in kept},
+                        "n_best": _sums(weights * best[at] if len(pairs) else weights, bounds),
+                        "count_sum": _sums(weights * n_texts[at] if len(pairs) else weights, bounds),
+                        "pair": pa.ListArray.from_arrays(rare, pa.array(pair[~hit])),
+                        "times": pa.ListArray.from_arrays(rare, pa.array(times[~hit])),
                     }
                 )
-                row += len(part)
 
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    sums = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    described = texts.mapInArrow(describe, f"id {kind}, {sums}, row long, pair array<long>, times array<long>")
+    kept = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+    fields = ", ".join(f"{name} {links.schema[name].dataType.simpleString()}" for name in kept)
+    weighed = links.mapInArrow(weigh, f"row long, {fields}, n_best long, count_sum long, pair array<long>, times array<long>")
     if complete:
-        return described.drop("row", "pair", "times").withColumnRenamed("id", id_column)
-    described.write.parquet(rows_path)
-    described = spark.read.parquet(rows_path)
-    rare = described.select("row", F.inline(F.arrays_zip("pair", "times"))).join(counts, "pair")
+        return weighed.drop("row", "pair", "times").withColumnRenamed("id", id_column)
+    weighed.write.parquet(rows_path)
+    weighed = spark.read.parquet(rows_path)
+    rare = weighed.select("row", F.inline(F.arrays_zip("pair", "times"))).join(counts, "pair")
     rare = rare.groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("rare_best"),
         F.sum(F.col("times") * F.col("n_texts")).alias("rare_sum"),
     )
-    whole = described.drop("pair", "times").join(rare, "row", "left")
+    whole = weighed.drop("pair", "times").join(rare, "row", "left")
     for name, other in (("n_best", "rare_best"), ("count_sum", "rare_sum")):
         whole = whole.withColumn(name, F.col(name) + F.coalesce(other, F.lit(0)))
     return whole.drop("row", "rare_best", "rare_sum").withColumnRenamed("id", id_column)
