@@ -190,7 +190,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         texts.mapInArrow(_profile, "id long, n_shingles long, set_digest binary, bands array<long>")
     )
     named = profile.where(F.col("id").isNotNull() & F.col("set_digest").isNotNull())
-    first = named.groupBy("set_digest").agg(F.min("id").alias("twin"))
+    # Stored first, so that Spark can split the join where a text has very many copies.
+    first = named.groupBy("set_digest").agg(F.min("id").alias("twin"), F.max("id").alias("last"))
+    first = reliable_checkpoint(first.where(F.col("twin") != F.col("last")).drop("last"))
     twins = named.select("id", "set_digest").join(first, "set_digest").where(F.col("id") != F.col("twin"))
     twins = reliable_checkpoint(twins.select("id", "twin").distinct())
 

@@ -3,12 +3,13 @@
 import hashlib
 import math
 from collections import Counter
+from random import Random
 
 import pytest
 
 from cropscope.llm.components import components
 from cropscope.llm.markov import score_texts
-from cropscope.llm.merkle import edited_paragraphs, fingerprint, likeness
+from cropscope.llm.merkle import fingerprint, likeness, paragraph_edits
 from cropscope.llm.mixing import apportion, capped_shares, mix_sources
 from cropscope.llm.neardup import near_duplicates
 from cropscope.llm import markov, quality
@@ -140,7 +141,37 @@ def test_fingerprints_show_equality_and_edits(spark):
     pairs = spark.createDataFrame([(prints[0], p) for p in prints], "a string, b string")
     likes = [r[0] for r in pairs.select(likeness(F.col("a"), F.col("b"))).collect()]
     assert likes == pytest.approx([1, 1, 2 / 3, 0, 0, 0, 0])
-    assert pairs.select(edited_paragraphs(F.col("a"), F.col("b"))).collect()[2][0] == [1]
+    assert pairs.select(paragraph_edits(F.col("a"), F.col("b"))).collect()[2][0] == [("deleted", 1, None), ("added", None, 1)]
+
+
+def edits_of(spark, pairs):
+    """The paragraph edits and the likeness of each pair of texts."""
+    rows = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "k int, a string, b string")
+    prints = rows.select("k", fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
+    found = prints.select("k", paragraph_edits(F.col("a"), F.col("b")).alias("edits"), likeness(F.col("a"), F.col("b")).alias("like"))
+    return [([tuple(edit) for edit in r.edits], r.like) for r in found.orderBy("k").collect()]
+
+
+def test_edits_name_deleted_moved_and_repeated_paragraphs(spark):
+    pairs = [("A.\nB.\nC.", "A.\nC."), ("A.\nB.\nC.", "B.\nC.\nA."), ("A.", "A.\nA."), ("A.\n\nB.\n\nC.", "A.\n\nX.\n\nC."), ("A.", "A.")]
+    found = edits_of(spark, pairs)
+    assert [edits for edits, _ in found] == [
+        [("deleted", 1, None)], [("moved", 0, 2)], [("added", None, 1)], [("deleted", 2, None), ("added", None, 2)], []
+    ]
+    assert all(like < 1 for _, like in found[:4]) and found[4][1] == 1
+
+
+def test_edits_turn_one_text_into_the_other(spark):
+    """Without the changed paragraphs both texts read alike, and only equal texts have no edits."""
+    random = Random(3)
+    text = lambda: "\n".join(random.choice(["", "A.", "B.", "C.", "D. E."]) for _ in range(random.randint(0, 9)))
+    pairs = [(text(), text()) for _ in range(400)]
+    for (a, b), (edits, like) in zip(pairs, edits_of(spark, pairs)):
+        assert (a == b) == (not edits) == (like == 1), (a, b, edits)
+        old, new = a.split("\n"), b.split("\n")
+        assert all(old[i] == new[j] for change, i, j in edits if change == "moved")
+        left = [[line for k, line in enumerate(lines) if line and k not in {edit[side] for edit in edits}] for lines, side in ((old, 1), (new, 2))]
+        assert left[0] == left[1], (a, b, edits)
 
 
 @pytest.fixture(scope="module")

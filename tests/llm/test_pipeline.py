@@ -28,3 +28,15 @@ def test_null_and_repeated_ids_pass_through_once(spark):
     assert found(single) == [text(k) for k in range(1, 6)]
     mixed = found(corpus_pipeline.mix_to_weights(spark, docs, ""))
     assert 10 <= len(mixed) <= 11 and {text(1), text(2)} <= set(mixed)
+
+
+def test_texts_of_one_id_are_judged_apart(spark):
+    """Made-up documents: id 2 has a copy of another text and one of its own; a column clashes with a common name."""
+    text = lambda k: " ".join(f"w{k}x{j}" for j in range(48))
+    rows = [(1, text(1), 0), (2, text(1), 0), (2, text(2), 0), (3, "", 0), (3, None, 0)]
+    docs = spark.createDataFrame([(k, t, "en", "x", n) for k, t, n in rows], "doc_id long, text string, lang string, source string, row_number int")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert single.columns == docs.columns
+    assert sorted(str(r.text) for r in single.collect()) == ["", "None", text(1), text(2)]
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.where("false"), "").collect() == []
+    assert corpus_pipeline.mix_to_weights(spark, docs.where("false"), "").collect() == []
