@@ -16,12 +16,18 @@ from cropscope.llm.pieces import encode_pieces
 from cropscope.llm.quality import judge_quality
 from cropscope.llm.queries import piece_model, table
 from cropscope.llm.toxicity import fit_toxicity, toxicity_score
-from cropscope.session import reliable_checkpoint, scratch_path
+from cropscope.session import scratch_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids ``rejected`` does not list; a null id is never rejected."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number each, and the name of its column, which is longer than all others.
+
+    Ids may be null or repeated, so stages that judge rows tell them apart by number.  The
+    rows are stored, so that the numbers stay.
+    """
+    path, number = scratch_path(spark, "numbered"), "row_number".ljust(1 + max(map(len, docs.columns)), "_")
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), number
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,34 +38,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that read like trusted text of their language."""
-    judged = judge_quality(docs, table(spark, folder, "labels").where("quality = 1"))
-    return _without(docs, judged.where(~F.col("kept")))
+    numbered, number = _numbered(spark, docs)
+    trusted = numbered.join(table(spark, folder, "labels").where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    rejected = judge_quality(numbered, trusted, id_column=number).where(~F.col("kept"))
+    return numbered.join(rejected.select(number), number, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates, that with the smallest id.
+    """One document of every group of near-duplicates, the first stored one.
 
-    Of rows with the same id and text one is kept.
+    Rows with equal ids are judged by their own texts.  Texts without words are in no group.
     """
-    judged = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
-    listed = reliable_checkpoint(judged.where("not kept or rows > 1"))
-    single, repeated = _without(docs, listed), listed.where("kept")
-    if repeated.isEmpty():
-        return single
-    return single.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    numbered, number = _numbered(spark, docs)
+    repeats = near_duplicates(numbered, id_column=number).where(~F.col("kept"))
+    return numbered.join(repeats.select(number), number, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Whole documents in the numbers that bring the sources to their target weights.
-
-    Ids may be null or repeated, so rows are numbered, and stored so that the numbers stay.
-    """
-    path = scratch_path(spark, "numbered")
-    docs.withColumn("stored_row", F.monotonically_increasing_id()).write.parquet(path)
-    numbered = spark.read.parquet(path)
-    mixed = mix_sources(numbered, carried=["stored_row"]).where("copies > 0")
-    copies = mixed.select("stored_row", F.explode(F.sequence(F.lit(1), "copies"))).select("stored_row")
-    return numbered.join(copies, "stored_row").select(docs.columns)
+    """Whole documents in the numbers that bring the sources to their target weights."""
+    numbered, number = _numbered(spark, docs)
+    mixed = mix_sources(numbered, carried=[number]).where("copies > 0")
+    copies = mixed.select(number, F.explode(F.sequence(F.lit(1), "copies"))).select(number)
+    return numbered.join(copies, number).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
