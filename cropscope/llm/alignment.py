@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, groupby
 
 import numpy as np
@@ -242,6 +243,12 @@ class Aligner:
         return found, *np.divmod(keys[starts], span), times
 
 
+@lru_cache(maxsize=1)
+def _aligner(byte_tokenizer: bytes, piece_model: bytes) -> Aligner:
+    """The aligner of this Python process, so that its next task doesn't hold a second one."""
+    return Aligner(byte_tokenizer, piece_model)
+
+
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sums of the values between neighbouring bounds."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
@@ -272,7 +279,7 @@ def aligned_tokens(
     files = _files(docs, byte_tokenizer, piece_model)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        aligner = _aligner(*files.value)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 found = aligner.groups(part.column("text").to_pylist())
@@ -320,7 +327,7 @@ def _text_links(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_colum
     files = _files(docs, byte_tokenizer, piece_model)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        aligner = _aligner(*files.value)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in text_slices(batch, "text"):
