@@ -44,6 +44,9 @@ EXTRA = 0.1
 PRIOR_WORDS = 5000.0
 #: Word hashes gathered before they are counted.
 COUNTED_AT_ONCE = 1 << 21
+#: Symbols of texts that go through the recursions in step, in training and in scoring.  A step costs nearly the same
+#: for few texts as for many, but training keeps every step of them in memory.
+TRAINED_AT_ONCE, SCORED_AT_ONCE = 1 << 18, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -112,6 +115,25 @@ def _sequences(model: MarkovModel, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     return symbols, np.concatenate([[0], ends + 1]), hashes
 
 
+def _gathered(model: MarkovModel, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+    """All rows in groups of about ``size`` symbols: the columns besides the text, and what ``_sequences`` gives."""
+
+    def joined() -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+        symbols, offsets, hashes = zip(*found)
+        lengths = np.concatenate([np.diff(part) for part in offsets])
+        return pa.Table.from_batches(rows), np.concatenate(symbols), np.concatenate([[0], np.cumsum(lengths)]), np.concatenate(hashes)
+
+    rows, found = [], []
+    for part in (part for batch in batches for part in text_slices(batch, "text")):
+        rows.append(part.select([name for name in part.schema.names if name != "text"]))
+        found.append(_sequences(model, part.column("text")))
+        if sum(len(symbols) for symbols, _, _ in found) >= size:
+            yield joined()
+            rows, found = [], []
+    if rows:
+        yield joined()
+
+
 def log_likelihoods(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """log10 probability of each symbol sequence: the scaled forward recursion, all texts in step."""
     lengths = np.diff(offsets)
@@ -171,16 +193,20 @@ def expected_counts(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray
     begins, lengths, opening, ahead, after = begins[order], lengths[order], nth[order] == 0, ahead[order], after[order]
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
     emissions = np.ascontiguousarray(model.emissions.T)
-    forward, seen, scales = [], [], []
+    # One array holds all steps: first the states reached, then, on the way back, the states expected.
+    bounds = np.concatenate([[0], np.cumsum(running)])
+    states, where, seen, reached = np.empty((bounds[-1], STATES)), np.empty(bounds[-1], np.int64), [], 0.0
     last = np.empty((len(begins), STATES))
     for step, count in enumerate(running):
-        here = emissions[symbols[begins[:count] + step]]
-        state = ahead[:count] * here
-        scale = state.sum(axis=1, keepdims=True)
+        state, at = states[bounds[step] : bounds[step + 1]], where[bounds[step] : bounds[step + 1]]
+        np.take(symbols, begins[:count] + step, out=at)
+        here = emissions[at]
+        np.multiply(ahead[:count], here, out=state)
+        scale = state @ np.ones((STATES, 1))
         state /= scale
-        forward.append(state)
+        here /= scale
         seen.append(here)
-        scales.append(scale)
+        reached += np.log(scale).sum()
         last[:count] = state
         ahead = state @ model.moves
     # Behind a text's end everything is equally likely; behind another piece stands the rest of the text.
@@ -188,24 +214,19 @@ def expected_counts(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray
     ends[earlier] = after[earlier] @ model.moves.T
     ends /= (last * ends).sum(axis=1, keepdims=True)
     moves = np.zeros((STATES, STATES))
-    found, where = [], []
     behind = np.ones((0, STATES))
     for step in range(len(running) - 1, -1, -1):
-        count = running[step]
-        back = behind
+        state, back = states[bounds[step] : bounds[step + 1]], behind
         if len(behind):
-            later = behind * seen[step + 1] / scales[step + 1]
-            moves += forward[step][: len(later)].T @ later
+            later = behind * seen.pop()
+            moves += state[: len(later)].T @ later
             back = later @ model.moves.T
-        behind = ends[:count].copy()
+        behind = ends[: running[step]].copy()
         behind[: len(back)] = back
-        found.append(forward[step] * behind)
-        where.append(symbols[begins[:count] + step])
-    moves += last[earlier].T @ (behind * seen[0] / scales[0])[later_pieces]
-    weights, at = np.concatenate(found), np.concatenate(where)
-    emitted = np.stack([np.bincount(at, weights[:, s], minlength=model.emissions.shape[1]) for s in range(STATES)])
-    reached = sum(np.log(scale).sum() for scale in scales)
-    return (found[-1][opening]).sum(axis=0), moves * model.moves, emitted, reached
+        state *= behind
+    moves += last[earlier].T @ (behind * seen[0])[later_pieces]
+    emitted = np.stack([np.bincount(where, states[:, s], minlength=model.emissions.shape[1]) for s in range(STATES)])
+    return states[: len(begins)][opening].sum(axis=0), moves * model.moves, emitted, reached
 
 
 def _round(texts: DataFrame, model: MarkovModel, usual: np.ndarray) -> tuple[MarkovModel, float]:
@@ -215,12 +236,10 @@ def _round(texts: DataFrame, model: MarkovModel, usual: np.ndarray) -> tuple[Mar
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals, reached = shared.value, np.zeros((STATES, size + 1 + STATES)), 0.0
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                symbols, offsets, _ = _sequences(known, part.column("text"))
-                start, moves, emitted, gained = expected_counts(known, symbols, offsets)
-                reached += gained
-                totals += np.hstack([emitted, start[:, None], moves])
+        for _, symbols, offsets, _ in _gathered(known, batches, TRAINED_AT_ONCE):
+            start, moves, emitted, gained = expected_counts(known, symbols, offsets)
+            reached += gained
+            totals += np.hstack([emitted, start[:, None], moves])
         rows = np.flatnonzero(totals.any(axis=0))
         likelihoods = np.zeros(len(rows))
         likelihoods[:1] = reached
@@ -310,25 +329,21 @@ def score_texts(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         logs = np.concatenate([np.log10(known.counts + EXTRA), np.zeros(CLASSES), [np.log10(ends + EXTRA)]])
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                symbols, offsets, hashes = _sequences(known, part.column("text"))
-                rare = symbols[symbols < len(known.words) + CLASSES] >= len(known.words)
-                word_offsets = offsets - np.arange(len(offsets))
-                own_part, class_part = (np.concatenate([[0.0], np.cumsum(part[symbols])])[offsets] for part in (logs, class_logs))
-                rare_before = np.concatenate([[0], np.cumsum(rare)])[word_offsets]
-                yield pa.record_batch(
-                    {
-                        "id": part.column("id"),
-                        "row": part.column("row"),
-                        "n_tokens": np.diff(offsets),
-                        "forward": log_likelihoods(known, symbols, offsets) - np.diff(class_part),
-                        "own_part": np.diff(own_part),
-                        "rare": pa.ListArray.from_arrays(
-                            pa.array(rare_before, pa.int32()), pa.array(hashes[rare].view(np.int64))
-                        ),
-                    }
-                )
+        for rows, symbols, offsets, hashes in _gathered(known, batches, SCORED_AT_ONCE):
+            rare = symbols[symbols < len(known.words) + CLASSES] >= len(known.words)
+            word_offsets = offsets - np.arange(len(offsets))
+            own_part, class_part = (np.concatenate([[0.0], np.cumsum(part[symbols])])[offsets] for part in (logs, class_logs))
+            rare_before = np.concatenate([[0], np.cumsum(rare)])[word_offsets]
+            yield pa.record_batch(
+                {
+                    "id": rows.column("id").combine_chunks(),
+                    "row": rows.column("row").combine_chunks(),
+                    "n_tokens": np.diff(offsets),
+                    "forward": log_likelihoods(known, symbols, offsets) - np.diff(class_part),
+                    "own_part": np.diff(own_part),
+                    "rare": pa.ListArray.from_arrays(pa.array(rare_before, pa.int32()), pa.array(hashes[rare].view(np.int64))),
+                }
+            )
 
     kind = texts.schema["id"].dataType.simpleString()
     scored = reliable_checkpoint(

@@ -1,9 +1,10 @@
 """Expected counts of the hidden Markov model against a plain forward-backward loop."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cropscope.llm import markov
+from cropscope.llm import markov, words
 from cropscope.llm.markov import STATES, MarkovModel, expected_counts, log_likelihoods
 
 SYMBOLS = 30
@@ -43,3 +44,15 @@ def test_long_texts_count_as_a_whole(monkeypatch, piece):
     for ours, plain in zip(found, plain_counts(model, symbols, offsets)):
         assert ours == pytest.approx(plain, rel=1e-8, abs=1e-8)
     assert found[3] == pytest.approx(log_likelihoods(model, symbols, offsets).sum() * np.log(10))
+
+
+def test_slices_of_text_share_a_recursion(monkeypatch):
+    monkeypatch.setattr(words, "SLICE_BYTES", 16)
+    texts = ["a b c", "", None, "b " * 30, "c a", "a"] * 3
+    model = MarkovModel(np.empty(0, np.uint64), np.empty(0), *(np.ones(shape) for shape in (STATES, (STATES, STATES), (STATES, 1))))
+    batch = pa.record_batch({"id": range(len(texts)), "text": texts})
+    (rows, symbols, offsets, hashes), = markov._gathered(model, [batch], 1000)
+    whole = markov._sequences(model, batch.column("text"))
+    assert rows.to_pydict() == {"id": list(range(len(texts)))}
+    assert all((ours == plain).all() for ours, plain in zip((symbols, offsets, hashes), whole))
+    assert len(list(markov._gathered(model, [batch.select(["text"])], 1))) > 3
