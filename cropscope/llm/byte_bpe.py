@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -22,13 +23,18 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropscope.llm.spaced import Remembered, parts
+from cropscope.llm.spaced import Remembered, distinct_parts
 from cropscope.llm.words import text_slices
 
 #: The split pattern of the common English byte-level vocabularies: contractions, words,
 #: numbers, other signs and white space, the first three with a leading space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Pieces of up to so many bytes are encoded side by side, and how many of them at once.
+SHORT_BYTES, SHORT_PIECES = 32, 1 << 14
+#: Bytes of text whose distinct parts are encoded at once.
+ENCODED_AT_ONCE = 1 << 22
+
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
     """Token bytes and ids of a rank file: a line holds a token in base 64 and its id."""
@@ -44,14 +50,19 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
         self.ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
-        for token in self.ids:
-            self.automaton.add_word(token, token)
+        for token, rank in self.ids.items():
+            self.automaton.add_word(token, rank)
         self.automaton.make_automaton()
         self.never = 1 + max(ranks.values())
+        self.tokens = [""] * self.never
+        for token, rank in self.ids.items():
+            self.tokens[rank] = token
+        self.lengths = np.array([*map(len, self.tokens)])
         self.window = max(map(len, self.ids))
         self.growth = lru_cache(None)(self._growth)
         self.fits = lru_cache(1 << 18)(self._fits)
         self.shorter = lru_cache(1 << 16)(self._shorter)
+        self.shorter_ids = np.array([self.ids.get(self._shorter(token), -1) for token in self.tokens])
 
     def merged(self, text: str, stop: int = 1) -> list[str]:
         """A short text after merging the neighbours of the lowest rank until ``stop`` tokens are left."""
@@ -113,7 +124,7 @@ class BytePairs:
         closed = set()  # ends from which the rest of the piece can't be covered
         at, size = 0, len(text)
         while at < size:
-            token = next(longest or search(text[at : at + window]))[1]
+            token = self.tokens[next(longest or search(text[at : at + window]))[1]]
             while True:
                 while token and (at + len(token) in closed or (tokens and not fits(tokens[-1], token))):
                     token, longest = shorter(token), None
@@ -126,24 +137,76 @@ class BytePairs:
             at += len(token)
         return [ids[token] for token in tokens]
 
+    def _fit_each(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``fits`` for every two ids; everything fits behind the start of a piece, -1."""
+        pairs, place = np.unique(left * self.never + right, return_inverse=True)
+        met = pairs[pairs >= 0]
+        spelled = [map(self.tokens.__getitem__, ids.tolist()) for ids in (met // self.never, met % self.never)]
+        return np.concatenate([np.ones(len(pairs) - len(met), bool), np.fromiter(map(self.fits, *spelled), bool, len(met))])[place]
 
-def text_encoder(ranks: dict[bytes, int], pattern: str):
-    """A function from a list of texts to the ids of each as little-endian 32-bit integers."""
-    pairs, find = BytePairs(ranks), regex.compile(pattern).findall
-
-    @lru_cache(1 << 18)
-    def known(piece: str) -> bytes:
-        return array("I", pairs.encode(piece.encode())).tobytes()
-
-    def encode(text: str) -> bytes:
-        return b"".join([known(piece) if len(piece) < 64 else known.__wrapped__(piece) for piece in find(text)])
+    def encode_short(self, pieces: list[bytes]) -> list[bytes]:
+        """The token ids of each short piece as 32-bit integers.
 
-    follows = Remembered(lambda new: [encode(" " + part) for part in new])
+        Takes the steps of ``encode``, each for all pieces at once.  The longest token at every
+        place comes from one pass over all pieces.
+        """
+        sizes = np.array([*map(len, pieces)])
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        # No token holds the character between two pieces.
+        matches = self.automaton.iter("\u0100".join([piece.decode("latin-1") for piece in pieces]))
+        ends, ids = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        longest = np.empty(sizes.sum() + len(sizes), np.int64)
+        longest[ends + 1 - self.lengths[ids]] = ids  # matches come by their end, so the longest is the last
+        taken = np.full((len(sizes), sizes.max() + 1), -1, np.int32)
+        closed = np.zeros(taken.shape, bool)
+        counts = np.zeros(len(sizes), np.int64)
+        rows, at, token = np.arange(len(sizes)), np.zeros(len(sizes), np.int64), longest[begins]
+        while len(rows):
+            stop = at + self.lengths[token]
+            fit = (token >= 0) & ~closed[rows, np.minimum(stop, sizes[rows])]
+            fit[fit] = self._fit_each(taken[rows[fit], counts[rows[fit]]].astype(np.int64), token[fit])
+            back = token < 0
+            token[~fit & ~back] = self.shorter_ids[token[~fit & ~back]]
+            closed[rows[back], at[back]] = True
+            token[back] = taken[rows[back], counts[rows[back]]]
+            at[back] -= self.lengths[token[back]]
+            counts[rows[back]] -= 1
+            counts[rows[fit]] += 1
+            taken[rows[fit], counts[rows[fit]]] = token[fit]
+            at[fit] = stop[fit]
+            open_ = at < sizes[rows]
+            rows, at, token, fit = rows[open_], at[open_], token[open_], fit[open_]
+            token[fit] = longest[begins[rows[fit]] + at[fit]]
+        return [row[4 : 4 * count + 4] for row, count in zip(map(bytes, taken), counts.tolist())]
+
+
+def text_encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from an array of texts to the token ids of each; null texts have none."""
+    pairs, find = BytePairs(ranks), regex.compile(pattern).findall
 
-    def encode_all(texts: list[str]) -> list[bytes]:
-        cut = [parts(text) for text in texts]
-        rest = follows.of([text[1:] for text in cut])
-        return [encode(text[0]) + b"".join(ids) for text, ids in zip(cut, rest)]
+    def encode(new: list[str]) -> list[bytes]:
+        spelled = [piece.encode() for piece in new]
+        short = [piece for piece in spelled if len(piece) <= SHORT_BYTES]
+        encoded = chain.from_iterable(pairs.encode_short(short[k : k + SHORT_PIECES]) for k in range(0, len(short), SHORT_PIECES))
+        return [next(encoded) if len(piece) <= SHORT_BYTES else array("I", pairs.encode(piece)).tobytes() for piece in spelled]
+
+    remembered = Remembered(encode)
+
+    def encode_all(texts: pa.Array) -> pa.ListArray:
+        parts, begins = distinct_parts(texts)
+        pieces, stops = [], [0]
+        for part in parts.dictionary.to_pylist():
+            pieces += find(part)
+            stops.append(len(pieces))
+        pieces = pa.array(pieces, pa.large_string()).dictionary_encode()
+        found = remembered.of([pieces.dictionary.to_pylist()])[0]
+        ids = pa.array(np.frombuffer(b"".join(found), np.int32))
+        tokens = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]) // 4, pa.int32()), ids)
+        # From the tokens of each piece to those of each part, and on to those of each text.
+        for places, bounds in ((pieces.indices, stops), (parts.indices, begins)):
+            spread = tokens.take(places)
+            tokens = pa.ListArray.from_arrays(spread.offsets.take(pa.array(bounds, pa.int64())), spread.values)
+        return tokens
 
     return encode_all
 
@@ -163,11 +226,8 @@ def encode_bytes(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all = text_encoder(read_ranks(shared.value), pattern)
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                found = encode_all(part.column("text").fill_null("").to_pylist())
-                offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
-                ids = pa.array(np.frombuffer(b"".join(found), np.int32))
-                yield pa.record_batch({"id": part.column("id"), "token_ids": pa.ListArray.from_arrays(pa.array(offsets), ids)})
+            for part in text_slices(batch, "text", ENCODED_AT_ONCE):
+                yield pa.record_batch({"id": part.column("id"), "token_ids": encode_all(part.column("text"))})
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

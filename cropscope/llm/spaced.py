@@ -11,7 +11,15 @@ import re
 from collections.abc import Callable, Iterable
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
+
 _SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: First bytes of the characters beyond ASCII among which there is white space.
+_DOUBTFUL = np.zeros(256, bool)
+_DOUBTFUL[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+_CLEAR = ~_DOUBTFUL
+_CLEAR[:33] = _CLEAR[127] = False
 
 Made = TypeVar("Made")
 
@@ -21,6 +29,33 @@ def parts(text: str) -> list[str]:
     return _SPACE.split(text)
 
 
+def distinct_parts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts of all texts in order, each distinct one spelled once, and where each text's parts begin.
+
+    Joined again they give the texts: all parts but a text's first keep the space before them.
+    Null texts have no parts.  Works on bytes; beside a character that might be white space
+    beyond ASCII no cut is made, so that some parts hold single spaces.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    first, size = int(bounds[0]), int(bounds[-1] - bounds[0])
+    if not size:
+        return pa.array([], pa.large_string()).dictionary_encode(), np.zeros(len(texts) + 1, np.int64)
+    data, bounds = texts.buffers()[2].slice(first, size), bounds - first
+    raw = np.frombuffer(data, np.uint8)
+    spaces = np.flatnonzero(raw[1:-1] == 32) + 1
+    before = raw[spaces - 1]
+    seen = (before > 32) & (before != 127) & _CLEAR[raw[spaces + 1]]
+    seen &= (before < 128) | ~(_DOUBTFUL[raw[spaces - 2]] | _DOUBTFUL[raw[spaces - 3]])
+    begins = np.zeros(size, bool)
+    begins[spaces[seen]] = True
+    begins[bounds[1:] - 1] = False
+    begins[bounds[:-1][bounds[:-1] < size]] = True
+    starts = np.flatnonzero(begins)
+    parts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, size)), data)
+    return parts.dictionary_encode(), np.searchsorted(starts, bounds)
+
+
 class Remembered(dict[str, Made]):
     """What ``make`` gives for each part of a text, for the parts met lately.
 

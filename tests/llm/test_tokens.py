@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from cropscope.llm.alignment import aligned_tokens, common_ends, link_statistics
 from cropscope.llm.byte_bpe import SPLIT_PATTERN, BytePairs, decode_bytes, encode_bytes, read_ranks
+from cropscope.llm.spaced import distinct_parts
 
 #: Bits of which odd texts are made: white space of all kinds, letters with accents, signs, control strings.
 BITS = ["a", "b", "th", "e", " ", "  ", "\n", " \t", "=", "====", "é", "日", "🎉", "1", "'s", "\x1c", "\xa0", "ing", "<|endoftext|>", "A", "!", "\x00"]
@@ -44,6 +46,21 @@ def test_neighbours_fit_when_merging_keeps_them(ranks):
         assert pairs.fits(left, right) == (pairs.merged(left + right) == [left, right]), (left, right)
 
 
+def test_short_pieces_side_by_side_equal_single_ones(ranks):
+    pairs, choose = BytePairs(ranks), random.Random(4)
+    pieces = ["".join(choose.choices("aehinorst é日=", k=choose.randint(1, 9))).encode() for _ in range(5_000)]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in pairs.encode_short(pieces)] == [pairs.encode(p) for p in pieces]
+
+
+def test_repeated_parts_are_spelled_once():
+    texts = ["a b a b", None, "", " b  c\xa0 d ", "a b", "é è \u3000 x"]
+    found, begins = distinct_parts(pa.array(texts))
+    spelled = found.to_pylist()
+    assert ["".join(spelled[a:b]) for a, b in zip(begins, begins[1:])] == [text or "" for text in texts]
+    assert spelled[:4] == ["a", " b", " a", " b"] and len(set(spelled)) == len(found.dictionary)
+    assert " b  c\xa0 d " in spelled  # no cut at the edges, at double spaces or beside white space beyond ASCII
+
+
 def test_byte_tokens_equal_the_original_library(spark, ranks, ranks_path, sample_folder):
     original = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = odd_texts(2_000) + [r.text for r in spark.read.parquet(f"{sample_folder}/documents.parquet").collect()]
